@@ -78,8 +78,8 @@ def period_usage(daily: DataFrame, spans: DataFrame, periods: DataFrame) -> Data
             .groupBy(*PERIOD_KEY)
             .agg(F.sum("n_readings").alias("n_readings"),
                  F.count(F.lit(1)).alias("days_with_data"),
-                 F.sum("usage_kwh").alias("usage_kwh"),
-                 *[F.sum(f"{b}_kwh").alias(f"{b}_kwh") for b in BANDS]))
+                 F.sum("usage_kwh").cast(KWH).alias("usage_kwh"),
+                 *[F.sum(f"{b}_kwh").cast(KWH).alias(f"{b}_kwh") for b in BANDS]))
     zero = F.lit(0).cast(KWH)
     return (valid_periods(periods).join(sums, PERIOD_KEY, "left")
             .select(*PERIOD_KEY,

@@ -20,7 +20,8 @@ MONTH_METRICS = MEASURES + ["days"] + SHARES
 
 def _band_sums(usage: F.Column, band: F.Column) -> list[F.Column]:
     zero = F.lit(0).cast(KWH)
-    sums = [F.sum(F.when(band == F.lit(b), usage).otherwise(zero)).alias(f"{b}_kwh") for b in BANDS]
+    sums = [F.sum(F.when(band == F.lit(b), usage).otherwise(zero)).cast(KWH).alias(f"{b}_kwh")
+            for b in BANDS]
     counts = [F.count_if(band == F.lit(b)).alias(f"n_{b}") for b in BANDS]
     return sums + counts
 
@@ -35,7 +36,7 @@ def daily_usage(valid: DataFrame) -> DataFrame:
                           band_of(F.col("local_ts")).alias("band"), "usage_kwh")
     return (banded.groupBy("meter_id", "local_date")
             .agg(F.count(F.lit(1)).alias("n_readings"),
-                 F.sum("usage_kwh").alias("usage_kwh"),
+                 F.sum("usage_kwh").cast(KWH).alias("usage_kwh"),
                  *_band_sums(F.col("usage_kwh"), F.col("band"))))
 
 
@@ -86,7 +87,7 @@ def monthly_sums(priced: DataFrame) -> DataFrame:
     return (priced.groupBy("meter_id", F.year("local_date").alias("year"),
                            F.month("local_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("days"),
-                 *[F.sum(f"{m}").alias(m) for m in ["usage_kwh"] + [f"{b}_kwh" for b in BANDS]],
+                 *[F.sum(m).cast(KWH).alias(m) for m in ["usage_kwh"] + [f"{b}_kwh" for b in BANDS]],
                  F.sum("_usage_charge").alias("_usage_charge"),
                  F.sum("_daily_charge").alias("_daily_charge")))
 
@@ -155,7 +156,7 @@ def account_monthly_totals(valid: DataFrame, meters: DataFrame, tariffs: DataFra
                           F.col("local_ts").cast("date").alias("local_date"),
                           band_of(F.col("local_ts")).alias("band"), "usage_kwh")
     per_day = (banded.groupBy("account_id", "meter_id", "local_date")
-               .agg(F.count(F.lit(1)).alias("n"), F.sum("usage_kwh").alias("usage_kwh"),
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("usage_kwh").cast(KWH).alias("usage_kwh"),
                     *_band_sums(F.col("usage_kwh"), F.col("band"))))
     plans = meter_plans_for_join(meters, tariffs)
     day_w = Window.partitionBy("meter_id", "local_date")

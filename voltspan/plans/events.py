@@ -51,8 +51,8 @@ def events_monthly_bill(readings: DataFrame) -> DataFrame:
     band = band_of(F.col("local_ts"))
     zero = F.lit(0).cast(KWH)
     per_day = (readings.groupBy("meter_id", F.col("local_ts").cast("date").alias("local_date"))
-               .agg(F.sum(kwh).alias("usage_kwh"),
-                    *[F.sum(F.when(band == F.lit(b), kwh).otherwise(zero)).alias(f"{b}_kwh")
+               .agg(F.sum(kwh).cast(KWH).alias("usage_kwh"),
+                    *[F.sum(F.when(band == F.lit(b), kwh).otherwise(zero)).cast(KWH).alias(f"{b}_kwh")
                       for b in BANDS]))
     charge = None
     for b in BANDS:

@@ -1,0 +1,35 @@
+"""DuckDB SQL stating what some jobs return, kept beside each job's code.
+
+Each ``<job>.sql`` file holds one SELECT over the input tables registered as
+views under their names.  ``readings_base.sql`` holds the steps they share
+(current export rows, parsed and placed readings, tariffs, manifest, periods)
+as common table expressions that are prefixed to every statement.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_PACKAGES = ["operators", "sources", "plans"]
+_ROOT = Path(__file__).resolve().parent
+_BASE = _ROOT / "operators" / "readings_base.sql"
+
+
+def _files() -> dict[str, Path]:
+    found = {}
+    for pkg in _PACKAGES:
+        for path in sorted((_ROOT / pkg).glob("*.sql")):
+            if path != _BASE:
+                found[path.stem] = path
+    return found
+
+
+def reference_sql(name: str) -> str:
+    """The complete DuckDB statement for the job ``name``."""
+    body = _files()[name].read_text().strip().rstrip(";")
+    return "WITH\n" + _BASE.read_text().strip() + "\n" + body
+
+
+def all_reference_sql() -> dict[str, str]:
+    """Every job that has reference SQL, by name."""
+    return {name: reference_sql(name) for name in _files()}
