@@ -145,3 +145,32 @@ def meter_quality_summary(classified: DataFrame, daily: DataFrame) -> DataFrame:
                     F.coalesce(F.col("irregular_days"), F.lit(0)).cast("bigint")
                     .alias("irregular_days"),
                     "first_ts_utc", "last_ts_utc"))
+
+
+def overtaken_files(files: DataFrame) -> DataFrame:
+    """Files that landed after some file of the same meter for a later day.
+
+    ``files`` has one row per file: ``meter_id, source_file, day, landed_at``.
+    ``overtaken_by`` counts the other files of the meter with a later day and
+    a strictly earlier ``landed_at``.  A running maximum of the days landed so
+    far (over the meter's files in landing order) finds the files that can
+    be overtaken at all; only those are expanded to the later days up to that
+    maximum and matched on ``(meter_id, day)``.  The work is proportional to
+    how late files are, never to all pairs of a meter's files.
+    """
+    landed_w = (Window.partitionBy("meter_id").orderBy("landed_at")
+                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    # The frame includes files landing at the same instant; the final
+    # strict comparison on landed_at drops them again.
+    seen = files.withColumn("_max_day_so_far", F.max("day").over(landed_w))
+    candidates = seen.where(F.col("_max_day_so_far") > F.col("day"))
+    later_days = candidates.select(
+        "meter_id", "source_file", "day", "landed_at",
+        F.explode(F.sequence(F.date_add(F.col("day"), 1), F.col("_max_day_so_far")))
+        .alias("_later_day"))
+    others = files.select("meter_id", F.col("day").alias("_later_day"),
+                          F.col("landed_at").alias("_other_landed"))
+    return (later_days.join(others, ["meter_id", "_later_day"])
+            .where(F.col("_other_landed") < F.col("landed_at"))
+            .groupBy("meter_id", "source_file", "day", "landed_at")
+            .agg(F.count(F.lit(1)).alias("overtaken_by")))

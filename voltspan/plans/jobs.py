@@ -355,3 +355,32 @@ def events_hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_monthly_bill(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = ev.events_hourly_readings(read_table(spark, data_dir, "events"))
     return ev.events_monthly_bill(readings)
+
+
+# -- end-to-end jobs -------------------------------------------------------
+
+def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    from voltspan.plans import reports
+    from voltspan.session import scratch_path
+    v = valid(spark, data_dir)
+    m, t = meters(spark, data_dir), tariffs(spark, data_dir)
+    priced = ru.priced_days(ru.daily_usage(v), m, t)
+    hourly = reports.priced_hourly_spine(v, m, t, ZONE)
+    return reports.write_reports(spark, hourly, ru.daily_totals(priced),
+                                 ru.monthly_report(ru.monthly_totals(priced)),
+                                 scratch_path(spark, "reports"))
+
+
+def exports_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    from voltspan.plans import batch
+    return batch.exports_to_reports(spark, data_dir)
+
+
+def billing_period_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from voltspan.plans import batch
+    return batch.billing_period_report(spark, data_dir)
+
+
+def download_planning(spark: SparkSession, data_dir: str) -> DataFrame:
+    from voltspan.plans import batch
+    return batch.download_planning(spark, data_dir, AS_OF, LOOKBACK_DAYS)
