@@ -31,35 +31,53 @@ FILE_DATE_PATTERN = r" to 11[_ ]59PM (\d{1,2})(?:st|nd|rd|th)? ([A-Za-z]+) (\d{4
 
 def _month_number(name: Column) -> Column:
     """1-12 for a full English month name in any case, else 0."""
-    months = F.array(*[F.lit(m) for m in MONTH_NAMES])
-    return F.array_position(months, F.lower(name)).cast("int")
+    lowered = F.lower(name)
+    out = F.lit(0)
+    for number, month in reversed(list(enumerate(MONTH_NAMES, start=1))):
+        out = F.when(lowered == F.lit(month), F.lit(number)).otherwise(out)
+    return out
 
 
 def _group(text: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(text, pattern, idx)
 
 
+def _day_digits(token: Column) -> Column:
+    """The day number of ``6th`` or ``12``: drop a two-letter ordinal when present."""
+    n = F.length(token)
+    has_suffix = ~F.substring(token, -1, 1).rlike(r"^[0-9]\z")
+    return F.when(has_suffix, F.substring(token, 1, n - 2)).otherwise(token)
+
+
 def parse_local_time(text: Column) -> Column:
     """Wall-clock ``timestamp_ntz`` of exported time text, or null if not valid.
 
-    12:xxAM is hour 0 and 12:xxPM hour 12; the calendar date must exist.
+    One anchored pattern test validates the whole text; the fields are then
+    cut out with plain string functions (split and substring), which is far
+    cheaper than one regular-expression extraction per field.  12:xxAM is
+    hour 0 and 12:xxPM hour 12; the calendar date must exist.
     """
-    ok = text.rlike(TIME_PATTERN)
-    hour12 = _group(text, TIME_PATTERN, 1).try_cast("int")
-    minute = _group(text, TIME_PATTERN, 2).try_cast("int")
-    pm = F.upper(_group(text, TIME_PATTERN, 3)) == F.lit("PM")
-    day = _group(text, TIME_PATTERN, 4).try_cast("int")
-    month = _month_number(_group(text, TIME_PATTERN, 5))
-    year = _group(text, TIME_PATTERN, 6).try_cast("int")
+    parts = F.split(text, " ")
+    clock, day_tok, month_tok, year_tok = (F.get(parts, i) for i in range(4))
+    hour12 = F.substring_index(clock, ":", 1).try_cast("int")
+    minute = F.substring(F.substring_index(clock, ":", -1), 1, 2).try_cast("int")
+    pm = F.upper(F.substring(clock, -2, 2)) == F.lit("PM")
+    day = _day_digits(day_tok).try_cast("int")
+    month = _month_number(month_tok)
+    year = year_tok.try_cast("int")
     hour24 = F.pmod(hour12, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    valid = (ok & hour12.between(1, 12) & minute.between(0, 59) & (month > 0))
+    valid = text.rlike(TIME_PATTERN) & hour12.between(1, 12) & (minute <= 59) & (month > 0)
     ts = F.try_make_timestamp_ntz(year, month, day, hour24, minute, F.lit(0))
     return F.when(valid, ts)
 
 
 def parse_usage_kwh(text: Column) -> Column:
-    """Exact kWh of usage text such as ``0.52 kWh`` as decimal(18,4), or null."""
-    number = _group(text, USAGE_PATTERN, 1)
+    """Exact kWh of usage text such as ``0.52 kWh`` as decimal(18,4), or null.
+
+    After the pattern test the number is the text without its four-character
+    `` kWh`` suffix.
+    """
+    number = F.substring(text, 1, F.length(text) - 4)
     return F.when(text.rlike(USAGE_PATTERN), number.try_cast(KWH))
 
 

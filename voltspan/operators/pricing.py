@@ -38,6 +38,19 @@ def _after_tax(cents: str) -> F.Column:
     return (F.col(cents) / F.lit(100) * (F.lit(1) + F.col("tax_rate"))).cast(RATE)
 
 
+def unpriced_meters(meters: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Registered meters without a valid plan, and why: no plan, unknown plan or missing charges."""
+    checks = validate_tariffs(tariffs)
+    return (meters.select("meter_id", "plan_id")
+            .join(checks, "plan_id", "left")
+            .where(F.col("valid").isNull() | ~F.col("valid"))
+            .select("meter_id", "plan_id",
+                    F.when(F.col("plan_id").isNull(), F.lit("no plan"))
+                    .when(F.col("valid").isNull(), F.lit("unknown plan"))
+                    .otherwise(F.concat(F.lit("missing "), F.col("missing")))
+                    .alias("problem")))
+
+
 def plan_rates(tariffs: DataFrame) -> DataFrame:
     """Valid plans, one row each, with the four band rates, the daily rate and the discount."""
     return valid_tariffs(tariffs).select(

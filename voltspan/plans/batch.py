@@ -48,19 +48,6 @@ def land_classified_rows(spark: SparkSession, raw: DataFrame, out_dir: str,
     return readings, quarantine
 
 
-def unpriced_meters(meters: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Registered meters without a valid plan, with why: no plan, unknown plan or invalid plan."""
-    checks = pr.validate_tariffs(tariffs)
-    return (meters.select("meter_id", "plan_id")
-            .join(checks, "plan_id", "left")
-            .where(F.col("valid").isNull() | ~F.col("valid"))
-            .select("meter_id", "plan_id",
-                    F.when(F.col("plan_id").isNull(), F.lit("no plan"))
-                    .when(F.col("valid").isNull(), F.lit("unknown plan"))
-                    .otherwise(F.concat(F.lit("invalid plan, missing "), F.col("missing")))
-                    .alias("problem")))
-
-
 def exports_to_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        zone: str = ZONE) -> DataFrame:
     """Exports to reports: parse, quarantine, price, check gaps and duplicates, roll up, write.
@@ -78,7 +65,7 @@ def exports_to_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
         spark, read_table(spark, data_dir, "usage_exports"), out, zone)
     _parquet(quarantine, f"{out}/quarantine")
     _parquet(pr.validate_tariffs(tariffs), f"{out}/tariff_checks")
-    _parquet(unpriced_meters(meters, tariffs), f"{out}/unpriced_meters")
+    _parquet(pr.unpriced_meters(meters, tariffs), f"{out}/unpriced_meters")
     _parquet(qa.missing_hours(valid, zone), f"{out}/missing_hours")
     _parquet(qa.duplicate_readings(valid), f"{out}/duplicate_readings")
     priced = ru.priced_days(ru.daily_usage(valid), meters, tariffs)

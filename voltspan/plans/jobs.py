@@ -149,6 +149,10 @@ def validate_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.validate_tariffs(tariffs(spark, data_dir))
 
 
+def unpriced_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.unpriced_meters(meters(spark, data_dir), tariffs(spark, data_dir))
+
+
 def split_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.split_usage(valid(spark, data_dir)).select(
         "meter_id", "source_file", "row_no", "usage_kwh", "night_kwh", "weekend_kwh",

@@ -70,8 +70,8 @@ def read_export_folder(spark: SparkSession, root: str) -> DataFrame:
     ``date,usage``; any other layout fails the job.  ``landed_at`` is the
     file's modification time.
     """
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.csv").text(root)
+    files = (spark.read.option("recursiveFileLookup", "true")
+             .text(root, wholetext=True, pathGlobFilter="*.csv")
              .select("value",
                      F.col("_metadata.file_path").alias("_path"),
                      F.col("_metadata.file_modification_time").alias("landed_at")))
