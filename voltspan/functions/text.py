@@ -29,15 +29,19 @@ USAGE_PATTERN = r"^(-?\d+(?:\.\d{1,4})?) kWh\z"
 FILE_DATE_PATTERN = r" to 11[_ ]59PM (\d{1,2})(?:st|nd|rd|th)? ([A-Za-z]+) (\d{4})\.csv\z"
 
 
-def _month_number(name: Column) -> Column:
-    """1-12 for a full English month name in any case, else 0."""
-    lowered = F.lower(name)
+def _month_of_lower(lowered: Column) -> Column:
+    """1-12 for a full lower-case English month name, else 0."""
     out = F.lit(0)
     for number, month in reversed(list(enumerate(MONTH_NAMES, start=1))):
         out = F.when(lowered == F.lit(month), F.lit(number)).otherwise(out)
     return out
 
 
+def _month_number(name: Column) -> Column:
+    """1-12 for a full English month name in any case, else 0."""
+    return _month_of_lower(F.lower(name))
+
+
 def _group(text: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(text, pattern, idx)
 
@@ -89,3 +93,58 @@ def file_name_date(name: Column) -> Column:
     year = _group(name, FILE_DATE_PATTERN, 3).try_cast("int")
     ts = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
     return F.when(ok & (month > 0), ts.cast("date"))
+
+
+# DataFrame forms of the parsers.  Each stages its costly parts (split,
+# lower-casing, pattern tests) as columns of their own, so every part is
+# computed once per row; inlined into a CASE expression they would be
+# evaluated once per branch.
+
+_TIME_TEMPS = ["_t_ok", "_t_parts", "_t_h12", "_t_min", "_t_pm", "_t_day", "_t_mon", "_t_year",
+               "_t_month"]
+
+
+def with_local_time(df, text: str = "date", out: str = "local_ts"):
+    """``df`` with ``out``: the wall-clock time of the ``text`` column (see :func:`parse_local_time`)."""
+    t = F.col(text)
+    staged = df.withColumns({"_t_ok": t.rlike(TIME_PATTERN), "_t_parts": F.split(t, " ")})
+    clock = F.get(F.col("_t_parts"), 0)
+    staged = staged.withColumns({
+        "_t_h12": F.substring_index(clock, ":", 1).try_cast("int"),
+        "_t_min": F.substring(F.substring_index(clock, ":", -1), 1, 2).try_cast("int"),
+        "_t_pm": F.upper(F.substring(clock, -2, 2)) == F.lit("PM"),
+        "_t_day": _day_digits(F.get(F.col("_t_parts"), 1)).try_cast("int"),
+        "_t_mon": F.lower(F.get(F.col("_t_parts"), 2)),
+        "_t_year": F.get(F.col("_t_parts"), 3).try_cast("int"),
+    })
+    staged = staged.withColumn("_t_month", _month_of_lower(F.col("_t_mon")))
+    h12 = F.col("_t_h12")
+    hour24 = F.pmod(h12, F.lit(12)) + F.when(F.col("_t_pm"), F.lit(12)).otherwise(F.lit(0))
+    valid = (F.col("_t_ok") & h12.between(1, 12) & (F.col("_t_min") <= 59)
+             & (F.col("_t_month") > 0))
+    ts = F.try_make_timestamp_ntz(F.col("_t_year"), F.col("_t_month"), F.col("_t_day"), hour24,
+                                  F.col("_t_min"), F.lit(0))
+    return staged.withColumn(out, F.when(valid, ts)).drop(*_TIME_TEMPS)
+
+
+def with_usage_kwh(df, text: str = "usage", out: str = "usage_kwh"):
+    """``df`` with ``out``: the exact kWh of the ``text`` column, or null."""
+    return df.withColumn(out, parse_usage_kwh(F.col(text)))
+
+
+_FILE_TEMPS = ["_f_day", "_f_mon", "_f_year", "_f_month"]
+
+
+def with_file_date(df, name: str = "source_file", out: str = "file_date"):
+    """``df`` with ``out``: the day an export file covers, from the end of its name, or null."""
+    n = F.col(name)
+    staged = df.withColumns({
+        "_f_day": _group(n, FILE_DATE_PATTERN, 1).try_cast("int"),
+        "_f_mon": F.lower(_group(n, FILE_DATE_PATTERN, 2)),
+        "_f_year": _group(n, FILE_DATE_PATTERN, 3).try_cast("int"),
+    })
+    staged = staged.withColumn("_f_month", _month_of_lower(F.col("_f_mon")))
+    ts = F.try_make_timestamp_ntz(F.col("_f_year"), F.col("_f_month"), F.col("_f_day"),
+                                  F.lit(0), F.lit(0), F.lit(0))
+    return (staged.withColumn(out, F.when(F.col("_f_month") > 0, ts.cast("date")))
+            .drop(*_FILE_TEMPS))

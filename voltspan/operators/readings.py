@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from voltspan import ZONE
 from voltspan.functions.bands import calendar_parts as _calendar
 from voltspan.functions.localtime import plus_hours, utc_to_wall, wall_to_utc
-from voltspan.functions.text import parse_local_time, parse_usage_kwh
+from voltspan.functions.text import with_local_time, with_usage_kwh
 
 # Reject reasons, in the order they are tested.
 REASONS = ["bad_date", "off_grid", "skipped_hour", "ambiguous", "bad_usage"]
@@ -23,12 +23,12 @@ REASONS = ["bad_date", "off_grid", "skipped_hour", "ambiguous", "bad_usage"]
 
 def normalize_times(current: DataFrame) -> DataFrame:
     """Add ``local_ts``, the wall-clock time of the ``date`` text, null when not valid."""
-    return current.withColumn("local_ts", parse_local_time(F.col("date")))
+    return with_local_time(current, "date", "local_ts")
 
 
 def normalize_usage(current: DataFrame) -> DataFrame:
     """Add ``usage_kwh``, the exact kWh of the ``usage`` text, null when not valid."""
-    return current.withColumn("usage_kwh", parse_usage_kwh(F.col("usage")))
+    return with_usage_kwh(current, "usage", "usage_kwh")
 
 
 def _on_grid(local_ts):
@@ -45,12 +45,20 @@ def _localize(timed: DataFrame, zone: str) -> DataFrame:
     :func:`current_export_rows` and adds no shuffle.
     """
     local_ts = F.col("local_ts")
-    earlier = wall_to_utc(local_ts, zone)
-    skipped = utc_to_wall(earlier, zone) != local_ts
-    repeated = utc_to_wall(plus_hours(earlier, 1), zone) == local_ts
+    # Each conversion is its own column so it runs once per row.
+    staged = timed.withColumn("_earlier", wall_to_utc(local_ts, zone))
+    staged = staged.withColumns({
+        "_back": utc_to_wall(F.col("_earlier"), zone),
+        "_next": utc_to_wall(plus_hours(F.col("_earlier"), 1), zone),
+    })
+    earlier = F.col("_earlier")
+    skipped = F.col("_back") != local_ts
+    repeated = F.col("_next") == local_ts
     wall_w = Window.partitionBy("meter_id", "source_file", "local_ts")
     n_same = F.count(F.lit(1)).over(wall_w)
     nth = F.row_number().over(wall_w.orderBy("row_no"))
+    staged = staged.withColumns({"_n_same": n_same, "_nth": nth})
+    n_same, nth = F.col("_n_same"), F.col("_nth")
     ts_utc = (F.when(~_on_grid(local_ts) | skipped, F.lit(None))
               .when(~repeated, earlier)
               .when((n_same == 2) & (nth == 1), earlier)
@@ -58,7 +66,8 @@ def _localize(timed: DataFrame, zone: str) -> DataFrame:
     issue = (F.when(~_on_grid(local_ts), F.lit(None))
              .when(skipped, F.lit("skipped_hour"))
              .when(repeated & (n_same != 2), F.lit("ambiguous")))
-    return timed.withColumns({"ts_utc": ts_utc.cast("timestamp_ntz"), "_tz_issue": issue})
+    return (staged.withColumns({"ts_utc": ts_utc.cast("timestamp_ntz"), "_tz_issue": issue})
+            .drop("_earlier", "_back", "_next", "_n_same", "_nth"))
 
 
 def classified_rows(current: DataFrame, zone: str = ZONE) -> DataFrame:
