@@ -82,7 +82,7 @@ def test_gaps_and_duplicates(spark):
     assert (total.usage_kwh, total.night_kwh, total.peak_kwh, total.off_peak_kwh) == (23, 8, 6, 9)
     assert close(total.total_charge, 6.383075)
     summary = qa.meter_quality_summary(rd.classified_rows(current_export_rows(
-        fx.export_rows(spark, [(w, 1) for w in day]))), ru.daily_usage(valid)).first()
+        fx.export_rows(spark, [(w, 1) for w in day])))).first()
     assert (summary.spine_hours, summary.missing_hours, summary.duplicate_rows,
             summary.irregular_days) == (24, 2, 2, 1)
 
@@ -106,7 +106,7 @@ def test_monthly_report_and_unweighted_average(spark):
 
 def _period_statement(spark, readings, period, plan="default"):
     valid = _valid(spark, readings)
-    return bl.period_statement(valid, ru.daily_usage(valid), fx.periods(spark, [period]),
+    return bl.period_statement(ru.daily_usage(valid), fx.periods(spark, [period]),
                                fx.meters(spark, {1: plan}), fx.tariffs(spark, [plan])).first()
 
 
@@ -134,8 +134,8 @@ def test_day_counts_across_clock_changes(spark, first, last, reading_end, defaul
         walls = [w for w in walls if w != dt.datetime(2024, 9, 29, 2)]
     valid = _valid(spark, [(w, 1) for w in walls])
     periods = fx.periods(spark, [(1, "P", first_day, last_day)])
-    got = bl.period_progress(valid, periods).first()
-    cal = bl.period_progress(valid, periods, calendar=True).first()
+    got = bl.period_progress(ru.daily_usage(valid), periods).first()
+    cal = bl.period_progress(ru.daily_usage(valid), periods, calendar=True).first()
     assert (got.days_in_period, got.days_complete, got.days_remaining) == default
     assert (cal.days_in_period, cal.days_complete, cal.days_remaining) == calendar
 
@@ -165,7 +165,7 @@ def test_annual_comparison_matches_quoted_totals(spark):
            dt.datetime(2025, 7, 5, 12): ANNUAL_BANDS["weekend"]}
     # The repeated and skipped clock-change hours are rejected; they read 0 anyway.
     valid = _valid(spark, [(w, put.get(w, 0)) for w in walls])
-    compared = tc.compare_tariffs(ru.daily_usage(valid), bl.series_spans(valid),
+    compared = tc.compare_tariffs(ru.daily_usage(valid),
                                   fx.periods(spark, [(1, "YR20250701", first, last)]),
                                   fx.tariffs(spark, list(QUOTED)))
     got = {r.plan_id: round(r.estimated_bill, 2) for r in compared.collect()}

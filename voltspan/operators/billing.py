@@ -49,6 +49,13 @@ def series_spans(valid: DataFrame) -> DataFrame:
         F.max(F.col("local_ts").cast("date")).alias("last_date"))
 
 
+def spans_from_daily(daily: DataFrame) -> DataFrame:
+    """:func:`series_spans` from the meter-day table (it carries each day's first and last instant)."""
+    return daily.groupBy("meter_id").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.min("local_date").alias("first_date"), F.max("local_date").alias("last_date"))
+
+
 def period_days(periods: DataFrame, spans: DataFrame) -> DataFrame:
     """``(period key, local_date)`` for each day of a valid period on which its meter may have data."""
     lo = F.greatest(F.col("first_day"), F.col("first_date"))
@@ -113,14 +120,15 @@ def _progress(bounds: DataFrame, spans: DataFrame, zone: str, calendar: bool) ->
         F.greatest(F.col("days_in_period") - F.col("days_complete"), F.lit(0)).cast("int"))
 
 
-def period_progress(valid: DataFrame, periods: DataFrame, zone: str = ZONE,
+def period_progress(daily: DataFrame, periods: DataFrame, zone: str = ZONE,
                     calendar: bool = False) -> DataFrame:
     """Days in, complete and remaining per valid period.
 
     By default days are elapsed 24-hour blocks between the period bounds and
     the meter's whole series; ``calendar=True`` counts local dates instead.
+    ``daily`` is the meter-day table of :func:`voltspan.operators.rollups.daily_usage`.
     """
-    prog = _progress(period_bounds(periods, zone), series_spans(valid), zone, calendar)
+    prog = _progress(period_bounds(periods, zone), spans_from_daily(daily), zone, calendar)
     return prog.select(*PERIOD_KEY, "days_in_period", "days_complete", "days_remaining")
 
 
@@ -152,14 +160,14 @@ STATEMENT_COLUMNS = (
      "projected_charge", "estimated_bill", "projected_kwh"])
 
 
-def period_statement(valid: DataFrame, daily: DataFrame, periods: DataFrame, meters: DataFrame,
+def period_statement(daily: DataFrame, periods: DataFrame, meters: DataFrame,
                      tariffs: DataFrame, zone: str = ZONE) -> DataFrame:
     """Everything the billing statement shows, per valid period of a meter with a valid plan.
 
     Adds ``n_readings``, ``days_with_data`` and ``discount`` to
     :data:`STATEMENT_COLUMNS`.
     """
-    spans = series_spans(valid)
+    spans = spans_from_daily(daily)
     usage = period_usage(daily, spans, periods)
     plans = meter_plans_for_join(meters, tariffs)
     prog = _progress(period_bounds(periods, zone), spans, zone, calendar=False)

@@ -27,9 +27,18 @@ def meter_spans(valid: DataFrame) -> DataFrame:
                                          F.max("ts_utc").alias("last_ts"))
 
 
-def hour_spine(valid: DataFrame, zone: str = ZONE) -> DataFrame:
-    """Every whole UTC hour from each meter's first to last valid reading, with ``local_ts``."""
-    spans = meter_spans(valid).withColumn(
+def instants(valid: DataFrame) -> DataFrame:
+    """Distinct ``(meter_id, ts_utc)`` of valid readings with how many readings share each."""
+    return valid.groupBy("meter_id", "ts_utc").agg(F.count(F.lit(1)).alias("n_same"))
+
+
+def hour_spine(valid: DataFrame, zone: str = ZONE, held: DataFrame | None = None) -> DataFrame:
+    """Every whole UTC hour from each meter's first to last valid reading, with ``local_ts``.
+
+    ``held`` may pass the :func:`instants` table when the caller has it; the
+    bounds are then taken from it instead of another pass over the readings.
+    """
+    spans = meter_spans(held if held is not None else valid).withColumn(
         "_hours", F.timestamp_diff("HOUR", F.col("first_ts"), F.col("last_ts")) + 1)
     blocks = spans.select("meter_id", "first_ts", "_hours",
                           F.explode(F.sequence(F.lit(0).cast("bigint"),
@@ -54,8 +63,9 @@ def align_to_spine(valid: DataFrame, zone: str = ZONE) -> DataFrame:
 
 def missing_hours(valid: DataFrame, zone: str = ZONE) -> DataFrame:
     """Spine hours with no valid reading; none before a meter's first or after its last."""
-    held = valid.select("meter_id", "ts_utc")
-    return hour_spine(valid, zone).join(held, ["meter_id", "ts_utc"], "left_anti")
+    held = instants(valid)
+    return (hour_spine(valid, zone, held)
+            .join(held.select("meter_id", "ts_utc"), ["meter_id", "ts_utc"], "left_anti"))
 
 
 def duplicate_readings(valid: DataFrame) -> DataFrame:
@@ -111,37 +121,39 @@ def orphan_meter_rows(current: DataFrame, meters: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_files")))
 
 
-def meter_quality_summary(classified: DataFrame, daily: DataFrame) -> DataFrame:
+def meter_quality_summary(classified: DataFrame) -> DataFrame:
     """One data-quality line per meter with export rows.
 
+    The classified rows are counted once per ``(meter_id, ts_utc, local
+    date, valid)``; every figure is then derived from that small table.
     Spine and gap counts follow from the series bounds and the distinct
-    instants, so no spine is generated: ``spine_hours`` is the hours from first
-    to last reading inclusive and ``missing_hours`` is that minus the
+    instants, so no spine is generated: ``spine_hours`` is the hours from
+    first to last reading inclusive and ``missing_hours`` is that minus the
     distinct valid instants.
     """
-    valid = F.col("reason").isNull()
-    rows = (classified.groupBy("meter_id")
-            .agg(F.count(F.lit(1)).alias("export_rows"),
-                 F.count_if(valid).alias("valid_readings"),
-                 F.count_if(~valid).alias("rejected_rows"),
+    base = (classified.groupBy("meter_id", "ts_utc",
+                               F.col("local_ts").cast("date").alias("local_date"),
+                               F.col("reason").isNull().alias("valid"))
+            .agg(F.count(F.lit(1)).alias("n")))
+    valid = F.col("valid")
+    rows = (base.groupBy("meter_id")
+            .agg(F.sum("n").alias("export_rows"),
+                 F.sum(F.when(valid, F.col("n")).otherwise(F.lit(0))).alias("valid_readings"),
+                 F.sum(F.when(~valid, F.col("n")).otherwise(F.lit(0))).alias("rejected_rows"),
                  F.min(F.when(valid, F.col("ts_utc"))).alias("first_ts_utc"),
-                 F.max(F.when(valid, F.col("ts_utc"))).alias("last_ts_utc")))
-    instants = (classified.where(valid).groupBy("meter_id", "ts_utc")
-                .agg(F.count(F.lit(1)).alias("n"))
-                .groupBy("meter_id")
-                .agg(F.count(F.lit(1)).alias("_instants"),
-                     F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(F.lit(0)))
-                     .alias("duplicate_rows")))
-    odd_days = (daily.groupBy("meter_id")
-                .agg(F.count_if(F.col("n_readings") != 24).alias("irregular_days")))
+                 F.max(F.when(valid, F.col("ts_utc"))).alias("last_ts_utc"),
+                 F.count_if(valid).alias("_instants"),
+                 F.sum(F.when(valid & (F.col("n") > 1), F.col("n")).otherwise(F.lit(0)))
+                 .alias("duplicate_rows")))
+    odd_days = (base.where(valid).groupBy("meter_id", "local_date").agg(F.sum("n").alias("n"))
+                .groupBy("meter_id").agg(F.count_if(F.col("n") != 24).alias("irregular_days")))
     spine = F.coalesce(F.timestamp_diff("HOUR", F.col("first_ts_utc"), F.col("last_ts_utc")) + 1,
                        F.lit(0).cast("bigint"))
-    return (rows.join(instants, "meter_id", "left").join(odd_days, "meter_id", "left")
+    return (rows.join(odd_days, "meter_id", "left")
             .select("meter_id", "export_rows", "valid_readings", "rejected_rows",
                     spine.alias("spine_hours"),
-                    (spine - F.coalesce(F.col("_instants"), F.lit(0))).alias("missing_hours"),
-                    F.coalesce(F.col("duplicate_rows"), F.lit(0)).cast("bigint")
-                    .alias("duplicate_rows"),
+                    (spine - F.col("_instants")).alias("missing_hours"),
+                    F.col("duplicate_rows").cast("bigint").alias("duplicate_rows"),
                     F.coalesce(F.col("irregular_days"), F.lit(0)).cast("bigint")
                     .alias("irregular_days"),
                     "first_ts_utc", "last_ts_utc"))

@@ -29,15 +29,19 @@ def _band_sums(usage: F.Column, band: F.Column) -> list[F.Column]:
 def daily_usage(valid: DataFrame) -> DataFrame:
     """Per meter and local date with valid readings: counts and kWh in total and per band.
 
+    Also the day's first and last instant, so series bounds can be taken
+    from this table without another pass over the readings.
+
     The aggregation combines map-side, so only one partial row per meter-day
     and task crosses the shuffle.
     """
     banded = valid.select("meter_id", F.col("local_ts").cast("date").alias("local_date"),
-                          band_of(F.col("local_ts")).alias("band"), "usage_kwh")
+                          band_of(F.col("local_ts")).alias("band"), "usage_kwh", "ts_utc")
     return (banded.groupBy("meter_id", "local_date")
             .agg(F.count(F.lit(1)).alias("n_readings"),
                  F.sum("usage_kwh").cast(KWH).alias("usage_kwh"),
-                 *_band_sums(F.col("usage_kwh"), F.col("band"))))
+                 *_band_sums(F.col("usage_kwh"), F.col("band")),
+                 F.min("ts_utc").alias("first_ts"), F.max("ts_utc").alias("last_ts")))
 
 
 def usage_charge_of(prefix: str = "") -> F.Column:

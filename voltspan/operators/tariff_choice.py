@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltspan import ZONE
-from voltspan.operators.billing import _progress, period_bounds, period_usage, projections
+from voltspan.operators.billing import (_progress, period_bounds, period_usage, projections,
+                                        spans_from_daily)
 from voltspan.operators.joins import PLAN_BROADCAST_ROWS, broadcast_if_small
 from voltspan.operators.pricing import tariff_rates, valid_tariffs
 from voltspan.schemas import BANDS, PERIOD_KEY
 
 
-def compare_tariffs(daily: DataFrame, spans: DataFrame, periods: DataFrame,
-                    tariffs: DataFrame, zone: str = ZONE) -> DataFrame:
+def compare_tariffs(daily: DataFrame, periods: DataFrame, tariffs: DataFrame,
+                    zone: str = ZONE) -> DataFrame:
     """One row per valid period and valid plan with the charges and bill that plan would give.
 
     ``estimated_bill = (total + total / days_with_data * days_remaining) * (1 - discount)``,
     null when the period has no readings.
     """
+    spans = spans_from_daily(daily)
     usage = period_usage(daily, spans, periods)
     prog = _progress(period_bounds(periods, zone), spans, zone, calendar=False) \
         .select(*PERIOD_KEY, "days_remaining")

@@ -101,7 +101,7 @@ def billing_period_report(spark: SparkSession, data_dir: str, out_dir: str | Non
         spark, read_table(spark, data_dir, "usage_exports"), out, zone)
     _parquet(quarantine, f"{out}/quarantine")
     _parquet(pr.validate_tariffs(tariffs), f"{out}/tariff_checks")
-    statement = bl.period_statement(valid, ru.daily_usage(valid), periods, meters, tariffs, zone)
+    statement = bl.period_statement(ru.daily_usage(valid), periods, meters, tariffs, zone)
     _parquet(bl.bill_statement(statement), f"{out}/statement")
     return spark.read.parquet(f"{out}/statement").select(*BILLING_REPORT_COLUMNS)
 

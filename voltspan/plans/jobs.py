@@ -74,14 +74,12 @@ def priced_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = valid(spark, data_dir)
-    return bl.period_statement(v, ru.daily_usage(v), periods(spark, data_dir),
+    return bl.period_statement(daily(spark, data_dir), periods(spark, data_dir),
                                meters(spark, data_dir), tariffs(spark, data_dir), ZONE)
 
 
 def compared(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = valid(spark, data_dir)
-    return tc.compare_tariffs(ru.daily_usage(v), bl.series_spans(v), periods(spark, data_dir),
+    return tc.compare_tariffs(daily(spark, data_dir), periods(spark, data_dir),
                               tariffs(spark, data_dir), ZONE)
 
 
@@ -215,8 +213,7 @@ def orphan_meter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def meter_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = classified(spark, data_dir)
-    return qa.meter_quality_summary(c, ru.daily_usage(rd.valid_readings(c)))
+    return qa.meter_quality_summary(classified(spark, data_dir))
 
 
 def band_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,11 +274,11 @@ def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bl.period_progress(valid(spark, data_dir), periods(spark, data_dir), ZONE)
+    return bl.period_progress(daily(spark, data_dir), periods(spark, data_dir), ZONE)
 
 
 def period_progress_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bl.period_progress(valid(spark, data_dir), periods(spark, data_dir), ZONE,
+    return bl.period_progress(daily(spark, data_dir), periods(spark, data_dir), ZONE,
                               calendar=True)
 
 
