@@ -174,3 +174,88 @@ event_banded AS (
              ELSE 23.32 END AS cents
     FROM event_readings
 )
+,
+-- Billing periods: valid readings of each period (a range join on the bounds), per local date.
+period_dates AS (
+    SELECT b.meter_id, b.period_id, b.first_day, b.last_day, v.local_date,
+        count(*) AS n, sum(v.usage_kwh) AS kwh,
+        sum(CASE WHEN v.band = 'night' THEN v.usage_kwh ELSE 0 END) AS night_kwh,
+        sum(CASE WHEN v.band = 'weekend' THEN v.usage_kwh ELSE 0 END) AS weekend_kwh,
+        sum(CASE WHEN v.band = 'peak' THEN v.usage_kwh ELSE 0 END) AS peak_kwh,
+        sum(CASE WHEN v.band = 'off_peak' THEN v.usage_kwh ELSE 0 END) AS off_peak_kwh
+    FROM bounds b JOIN valid v ON v.meter_id = b.meter_id AND v.ts_utc BETWEEN b.start_utc AND b.end_utc
+    GROUP BY b.meter_id, b.period_id, b.first_day, b.last_day, v.local_date
+),
+period_sums AS (
+    SELECT b.meter_id, b.period_id, b.first_day, b.last_day,
+        coalesce(sum(d.n), 0) AS n_readings, count(d.local_date) AS days_with_data,
+        coalesce(sum(d.kwh), 0) AS usage_kwh, coalesce(sum(d.night_kwh), 0) AS night_kwh,
+        coalesce(sum(d.weekend_kwh), 0) AS weekend_kwh, coalesce(sum(d.peak_kwh), 0) AS peak_kwh,
+        coalesce(sum(d.off_peak_kwh), 0) AS off_peak_kwh
+    FROM bounds b LEFT JOIN period_dates d
+        ON d.meter_id = b.meter_id AND d.period_id = b.period_id AND d.first_day = b.first_day
+       AND d.last_day = b.last_day
+    GROUP BY b.meter_id, b.period_id, b.first_day, b.last_day
+),
+progress AS (
+SELECT b.meter_id, b.period_id, b.first_day, b.last_day,
+    CAST(floor((date_diff('hour', b.start_utc, b.end_utc) + 1) / 24) AS INT) AS days_in_period,
+    CAST(CASE WHEN s.first_ts IS NULL OR least(b.end_utc, s.last_ts) < greatest(b.start_utc, s.first_ts) THEN 0
+         ELSE floor((date_diff('hour', greatest(b.start_utc, s.first_ts), least(b.end_utc, s.last_ts)) + 1) / 24)
+         END AS INT) AS days_complete,
+    CAST(greatest(0, floor((date_diff('hour', b.start_utc, b.end_utc) + 1) / 24)
+         - CASE WHEN s.first_ts IS NULL OR least(b.end_utc, s.last_ts) < greatest(b.start_utc, s.first_ts) THEN 0
+                ELSE floor((date_diff('hour', greatest(b.start_utc, s.first_ts), least(b.end_utc, s.last_ts)) + 1) / 24)
+           END) AS INT) AS days_remaining
+FROM bounds b LEFT JOIN (SELECT meter_id, min(ts_utc) AS first_ts, max(ts_utc) AS last_ts FROM valid
+                         GROUP BY meter_id) s ON s.meter_id = b.meter_id
+),
+-- Every valid period priced under every valid plan.
+plan_bills AS (
+    SELECT s.*, r.plan_id, r.discount, p.days_in_period, p.days_complete, p.days_remaining,
+        CAST(s.night_kwh AS DECIMAL(38,12)) * r.night_rate
+          + CAST(s.weekend_kwh AS DECIMAL(38,12)) * r.weekend_rate
+          + CAST(s.peak_kwh AS DECIMAL(38,12)) * r.peak_rate
+          + CAST(s.off_peak_kwh AS DECIMAL(38,12)) * r.off_peak_rate AS usage_charge_x,
+        s.days_with_data * r.daily_rate AS daily_charge_x
+    FROM period_sums s CROSS JOIN rates r
+    JOIN progress p ON p.meter_id = s.meter_id AND p.period_id = s.period_id
+       AND p.first_day = s.first_day AND p.last_day = s.last_day
+),
+plan_estimates AS (
+    SELECT *, CAST(usage_charge_x + daily_charge_x AS DOUBLE) AS total_d,
+        CASE WHEN days_with_data > 0 THEN
+            (CAST(usage_charge_x + daily_charge_x AS DOUBLE)
+             + CAST(usage_charge_x + daily_charge_x AS DOUBLE) / days_with_data * days_remaining)
+            * (1 - CAST(discount AS DOUBLE)) END AS estimated_bill
+    FROM plan_bills
+),
+-- The statement: each period on its meter's own plan.
+statement AS (
+    SELECT e.* FROM plan_estimates e JOIN meters m ON m.meter_id = e.meter_id AND m.plan_id = e.plan_id
+),
+-- Monthly figures per meter: the nine measures, days with data and the five shares, as doubles.
+monthly AS (
+    SELECT meter_id, year, month,
+        CAST(usage_kwh AS DOUBLE) AS usage_kwh, CAST(night_kwh AS DOUBLE) AS night_kwh,
+        CAST(weekend_kwh AS DOUBLE) AS weekend_kwh, CAST(peak_kwh AS DOUBLE) AS peak_kwh,
+        CAST(off_peak_kwh AS DOUBLE) AS off_peak_kwh, CAST(peak_kwh + off_peak_kwh AS DOUBLE) AS weekday_kwh,
+        CAST(usage_charge_x AS DOUBLE) AS usage_charge, CAST(daily_charge_x AS DOUBLE) AS daily_charge,
+        CAST(usage_charge_x + daily_charge_x AS DOUBLE) AS total_charge, CAST(days AS DOUBLE) AS days,
+        CASE WHEN usage_kwh <> 0 THEN 100.0 * CAST(night_kwh AS DOUBLE) / CAST(usage_kwh AS DOUBLE) END AS night_perc,
+        CASE WHEN usage_kwh <> 0 THEN 100.0 * CAST(weekend_kwh AS DOUBLE) / CAST(usage_kwh AS DOUBLE) END AS weekend_perc,
+        CASE WHEN usage_kwh <> 0 THEN 100.0 * CAST(peak_kwh + off_peak_kwh AS DOUBLE) / CAST(usage_kwh AS DOUBLE) END AS weekday_perc,
+        CASE WHEN usage_kwh <> 0 THEN 100.0 * CAST(off_peak_kwh AS DOUBLE) / CAST(usage_kwh AS DOUBLE) END AS off_peak_perc,
+        CASE WHEN usage_kwh <> 0 THEN 100.0 * CAST(peak_kwh AS DOUBLE) / CAST(usage_kwh AS DOUBLE) END AS peak_perc
+    FROM (SELECT meter_id, CAST(year(local_date) AS INT) AS year, CAST(month(local_date) AS INT) AS month,
+              count(*) AS days, sum(usage_kwh) AS usage_kwh, sum(night_kwh) AS night_kwh,
+              sum(weekend_kwh) AS weekend_kwh, sum(peak_kwh) AS peak_kwh, sum(off_peak_kwh) AS off_peak_kwh,
+              sum(usage_charge_x) AS usage_charge_x, sum(daily_rate) AS daily_charge_x
+          FROM priced_days GROUP BY meter_id, year(local_date), month(local_date))
+),
+monthly_long AS (
+    SELECT * FROM monthly UNPIVOT INCLUDE NULLS (value FOR metric IN (
+        usage_kwh, night_kwh, weekend_kwh, peak_kwh, off_peak_kwh, weekday_kwh, usage_charge,
+        daily_charge, total_charge, days, night_perc, weekend_perc, weekday_perc, off_peak_perc,
+        peak_perc))
+)

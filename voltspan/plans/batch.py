@@ -18,7 +18,7 @@ from voltspan.operators import quality as qa
 from voltspan.operators import readings as rd
 from voltspan.operators import rollups as ru
 from voltspan.plans import reports
-from voltspan.session import scratch_path
+from voltspan.session import materialize, scratch_path
 from voltspan.sources import exports as ex
 from voltspan.sources import listing as ls
 from voltspan.sources import portal as po
@@ -68,7 +68,8 @@ def exports_to_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
     _parquet(pr.unpriced_meters(meters, tariffs), f"{out}/unpriced_meters")
     _parquet(qa.missing_hours(valid, zone), f"{out}/missing_hours")
     _parquet(qa.duplicate_readings(valid), f"{out}/duplicate_readings")
-    priced = ru.priced_days(ru.daily_usage(valid), meters, tariffs)
+    priced = materialize(spark, ru.priced_days(ru.daily_usage(valid), meters, tariffs),
+                         "priced-meter-days")
     daily = ru.daily_totals(priced)
     _parquet(daily, f"{out}/daily_totals")
     report = ru.monthly_report(ru.monthly_totals(priced))
@@ -101,7 +102,8 @@ def billing_period_report(spark: SparkSession, data_dir: str, out_dir: str | Non
         spark, read_table(spark, data_dir, "usage_exports"), out, zone)
     _parquet(quarantine, f"{out}/quarantine")
     _parquet(pr.validate_tariffs(tariffs), f"{out}/tariff_checks")
-    statement = bl.period_statement(ru.daily_usage(valid), periods, meters, tariffs, zone)
+    daily = materialize(spark, ru.daily_usage(valid), "meter-days")
+    statement = bl.period_statement(daily, periods, meters, tariffs, zone)
     _parquet(bl.bill_statement(statement), f"{out}/statement")
     return spark.read.parquet(f"{out}/statement").select(*BILLING_REPORT_COLUMNS)
 

@@ -19,6 +19,7 @@ from voltspan.operators import readings as rd
 from voltspan.operators import rollups as ru
 from voltspan.operators import tariff_choice as tc
 from voltspan.plans import events as ev
+from voltspan.session import materialize
 from voltspan.sources import exports as ex
 from voltspan.sources import listing as ls
 from voltspan.sources import portal as po
@@ -73,13 +74,18 @@ def priced_days(spark: SparkSession, data_dir: str) -> DataFrame:
                           tariffs(spark, data_dir))
 
 
+def daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meter-day table, written once for jobs that read it several times."""
+    return materialize(spark, daily(spark, data_dir), "meter-days")
+
+
 def statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bl.period_statement(daily(spark, data_dir), periods(spark, data_dir),
+    return bl.period_statement(daily_table(spark, data_dir), periods(spark, data_dir),
                                meters(spark, data_dir), tariffs(spark, data_dir), ZONE)
 
 
 def compared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tc.compare_tariffs(daily(spark, data_dir), periods(spark, data_dir),
+    return tc.compare_tariffs(daily_table(spark, data_dir), periods(spark, data_dir),
                               tariffs(spark, data_dir), ZONE)
 
 
@@ -313,7 +319,7 @@ def cheapest_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_switch_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    comp = compared(spark, data_dir)
+    comp = materialize(spark, compared(spark, data_dir), "compared-tariffs")
     return tc.plan_switch_savings(comp, tc.cheapest_plan(comp), meters(spark, data_dir),
                                   tariffs(spark, data_dir))
 

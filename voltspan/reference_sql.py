@@ -27,7 +27,10 @@ def _files() -> dict[str, Path]:
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for the job ``name``."""
     body = _files()[name].read_text().strip().rstrip(";")
-    return "WITH\n" + _BASE.read_text().strip() + "\n" + body
+    base = _BASE.read_text().strip()
+    if body[:5].upper() == "WITH ":
+        return "WITH\n" + base + ",\n" + body[5:]
+    return "WITH\n" + base + "\n" + body
 
 
 def all_reference_sql() -> dict[str, str]:

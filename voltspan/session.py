@@ -64,5 +64,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-__all__ = ["build_session", "work_dir", "scratch_path", "CHECKPOINT_CONF",
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` as Parquet to a new folder under the work folder and read it back.
+
+    Used for small intermediate tables (one row per meter-day, say) that a
+    job consumes more than once: the readings are parsed once, and the
+    written table cuts the lineage, so a lost executor never forces the
+    parsing to run again.
+    """
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+__all__ = ["build_session", "work_dir", "scratch_path", "materialize", "CHECKPOINT_CONF",
            "RECOMMENDED_CONF"]
