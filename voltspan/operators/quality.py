@@ -186,3 +186,59 @@ def overtaken_files(files: DataFrame) -> DataFrame:
             .where(F.col("_other_landed") < F.col("landed_at"))
             .groupBy("meter_id", "source_file", "day", "landed_at")
             .agg(F.count(F.lit(1)).alias("overtaken_by")))
+
+
+def day_quality(valid: DataFrame) -> DataFrame:
+    """Per meter-day: readings, distinct instants, readings sharing an instant, export files.
+
+    Valid readings are counted once per ``(meter, day, instant, file)``; the
+    day figures are derived from that table, so the readings are read once.
+    """
+    base = (valid.groupBy("meter_id", F.col("local_ts").cast("date").alias("local_date"),
+                          "ts_utc", "source_file")
+            .agg(F.count(F.lit(1)).alias("n")))
+    per_instant = (base.groupBy("meter_id", "local_date", "ts_utc")
+                   .agg(F.sum("n").alias("n"))
+                   .groupBy("meter_id", "local_date")
+                   .agg(F.sum("n").alias("n_readings"), F.count(F.lit(1)).alias("instants"),
+                        F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(F.lit(0)))
+                        .alias("duplicate_rows"),
+                        F.min("ts_utc").alias("first_ts"), F.max("ts_utc").alias("last_ts")))
+    files = (base.groupBy("meter_id", "local_date", "source_file").agg(F.sum("n").alias("n"))
+             .groupBy("meter_id", "local_date").agg(F.count(F.lit(1)).alias("n_files")))
+    return per_instant.join(files, ["meter_id", "local_date"])
+
+
+def period_quality(days: DataFrame, periods: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Data quality of each valid billing period: is the bill built on complete data?
+
+    ``days`` is :func:`day_quality`.  ``expected_hours`` are the hours of the
+    period inside the meter's series (from its first to its last reading),
+    ``missing_hours`` those without a valid reading, ``duplicate_rows`` the
+    readings in the period sharing an instant and ``reexported_days`` the
+    days held by two or more files.  ``complete`` is true when nothing is
+    missing or repeated.
+    """
+    from voltspan.operators.billing import PERIOD_KEY, period_bounds, period_days, spans_from_daily
+
+    spans = spans_from_daily(days)
+    in_period = (period_days(periods, spans).join(days, ["meter_id", "local_date"])
+                 .groupBy(*PERIOD_KEY)
+                 .agg(F.sum("n_readings").alias("n_readings"), F.sum("instants").alias("instants"),
+                      F.sum("duplicate_rows").alias("duplicate_rows"),
+                      F.count_if(F.col("n_files") >= 2).alias("reexported_days")))
+    bounds = period_bounds(periods, zone).join(spans.select("meter_id", "first_ts", "last_ts"),
+                                               "meter_id", "left")
+    first = F.greatest(F.col("start_utc"), F.col("first_ts"))
+    last = F.least(F.col("end_utc"), F.col("last_ts"))
+    expected = F.when(F.col("first_ts").isNotNull() & (last >= first),
+                      F.timestamp_diff("HOUR", first, last) + 1).otherwise(F.lit(0))
+    zero = F.lit(0).cast("bigint")
+    out = bounds.join(in_period, PERIOD_KEY, "left").select(
+        *PERIOD_KEY,
+        F.coalesce("n_readings", zero).alias("n_readings"),
+        expected.cast("bigint").alias("expected_hours"),
+        (expected - F.coalesce("instants", zero)).cast("bigint").alias("missing_hours"),
+        F.coalesce("duplicate_rows", zero).cast("bigint").alias("duplicate_rows"),
+        F.coalesce("reexported_days", zero).cast("bigint").alias("reexported_days"))
+    return out.withColumn("complete", (F.col("missing_hours") == 0) & (F.col("duplicate_rows") == 0))

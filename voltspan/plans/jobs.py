@@ -222,6 +222,10 @@ def meter_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.meter_quality_summary(classified(spark, data_dir))
 
 
+def period_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.period_quality(qa.day_quality(valid(spark, data_dir)), periods(spark, data_dir), ZONE)
+
+
 def band_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ru.band_hour_counts(daily(spark, data_dir))
 

@@ -26,7 +26,12 @@ def _files() -> dict[str, Path]:
 
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for the job ``name``."""
-    body = _files()[name].read_text().strip().rstrip(";")
+    return compose(_files()[name].read_text())
+
+
+def compose(body: str) -> str:
+    """Prefix a SELECT (which may open with its own WITH) with the shared steps."""
+    body = body.strip().rstrip(";")
     base = _BASE.read_text().strip()
     if body[:5].upper() == "WITH ":
         return "WITH\n" + base + ",\n" + body[5:]
