@@ -85,14 +85,13 @@ def parse_usage_kwh(text: Column) -> Column:
     return F.when(text.rlike(USAGE_PATTERN), number.try_cast(KWH))
 
 
+_FILE_NAME_PATTERN = r"^.*" + FILE_DATE_PATTERN
+
+
 def file_name_date(name: Column) -> Column:
     """The day an export file covers, from the date that ends its name, or null."""
-    ok = name.rlike(FILE_DATE_PATTERN)
-    day = _group(name, FILE_DATE_PATTERN, 1).try_cast("int")
-    month = _month_number(_group(name, FILE_DATE_PATTERN, 2))
-    year = _group(name, FILE_DATE_PATTERN, 3).try_cast("int")
-    ts = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(ok & (month > 0), ts.cast("date"))
+    text = F.regexp_replace(name, _FILE_NAME_PATTERN, "$1 $2 $3")
+    return F.when(name.rlike(FILE_DATE_PATTERN), F.try_to_date(text, "d MMMM yyyy"))
 
 
 # DataFrame forms of the parsers.  Each stages its costly parts (split,
@@ -132,19 +131,12 @@ def with_usage_kwh(df, text: str = "usage", out: str = "usage_kwh"):
     return df.withColumn(out, parse_usage_kwh(F.col(text)))
 
 
-_FILE_TEMPS = ["_f_day", "_f_mon", "_f_year", "_f_month"]
-
-
 def with_file_date(df, name: str = "source_file", out: str = "file_date"):
-    """``df`` with ``out``: the day an export file covers, from the end of its name, or null."""
-    n = F.col(name)
-    staged = df.withColumns({
-        "_f_day": _group(n, FILE_DATE_PATTERN, 1).try_cast("int"),
-        "_f_mon": F.lower(_group(n, FILE_DATE_PATTERN, 2)),
-        "_f_year": _group(n, FILE_DATE_PATTERN, 3).try_cast("int"),
-    })
-    staged = staged.withColumn("_f_month", _month_of_lower(F.col("_f_mon")))
-    ts = F.try_make_timestamp_ntz(F.col("_f_year"), F.col("_f_month"), F.col("_f_day"),
-                                  F.lit(0), F.lit(0), F.lit(0))
-    return (staged.withColumn(out, F.when(F.col("_f_month") > 0, ts.cast("date")))
-            .drop(*_FILE_TEMPS))
+    """``df`` with ``out``: the day an export file covers, from the end of its name, or null.
+
+    One rewrite turns the name's end into ``d MMMM yyyy`` text, which the
+    date parser reads with month names in any case and rejects days that do
+    not exist.  Two calls per row stay cheap when a later filter on ``out``
+    is pushed below this projection.
+    """
+    return df.withColumn(out, file_name_date(F.col(name)))

@@ -40,9 +40,7 @@ def _localize(timed: DataFrame, zone: str) -> DataFrame:
 
     Within one file, a wall time that occurs twice at the autumn change maps
     its first row (by ``row_no``) to the earlier instant and its second to the
-    later one; held once or more than twice, it cannot be placed.  The window
-    is keyed by file and wall time, so it reuses the file partitioning of
-    :func:`current_export_rows` and adds no shuffle.
+    later one; held once or more than twice, it cannot be placed.
     """
     local_ts = F.col("local_ts")
     # Each conversion is its own column so it runs once per row.
@@ -54,10 +52,18 @@ def _localize(timed: DataFrame, zone: str) -> DataFrame:
     earlier = F.col("_earlier")
     skipped = F.col("_back") != local_ts
     repeated = F.col("_next") == local_ts
-    wall_w = Window.partitionBy("meter_id", "source_file", "local_ts")
-    n_same = F.count(F.lit(1)).over(wall_w)
-    nth = F.row_number().over(wall_w.orderBy("row_no"))
-    staged = staged.withColumns({"_n_same": n_same, "_nth": nth})
+    # The file's rows at repeated wall times (normally none, two on a
+    # fall-back day), gathered over the file partition that the current-row
+    # window already sorted, so this adds neither a shuffle nor a sort.
+    file_w = Window.partitionBy("meter_id", "source_file")
+    repeats = F.collect_list(F.when(repeated & _on_grid(local_ts),
+                                    F.struct(local_ts.alias("t"), F.col("row_no").alias("r"))))
+    staged = staged.withColumn("_repeats", repeats.over(file_w))
+    same = F.filter(F.col("_repeats"), lambda x: x["t"] == local_ts)
+    staged = staged.withColumns({
+        "_n_same": F.size(same),
+        "_nth": F.size(F.filter(same, lambda x: x["r"] <= F.col("row_no"))),
+    })
     n_same, nth = F.col("_n_same"), F.col("_nth")
     ts_utc = (F.when(~_on_grid(local_ts) | skipped, F.lit(None))
               .when(~repeated, earlier)
@@ -67,7 +73,7 @@ def _localize(timed: DataFrame, zone: str) -> DataFrame:
              .when(skipped, F.lit("skipped_hour"))
              .when(repeated & (n_same != 2), F.lit("ambiguous")))
     return (staged.withColumns({"ts_utc": ts_utc.cast("timestamp_ntz"), "_tz_issue": issue})
-            .drop("_earlier", "_back", "_next", "_n_same", "_nth"))
+            .drop("_earlier", "_back", "_next", "_repeats", "_n_same", "_nth"))
 
 
 def classified_rows(current: DataFrame, zone: str = ZONE) -> DataFrame:

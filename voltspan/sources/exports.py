@@ -32,18 +32,22 @@ def current_export_rows(raw: DataFrame) -> DataFrame:
     """Each file once, at its latest landing, with exact repeats removed.
 
     One shuffle, hashed on ``(meter_id, source_file)``: a file holds about a
-    day of rows, so no key can be hot whatever the account or meter.  The
-    second window reuses that partitioning.
+    day of rows, so no key can be hot whatever the account or meter.  One
+    window, ordered by ``(row_no, landed_at desc)`` within the file, finds
+    the file's latest landing and the first copy of each row; the sort it
+    needs is also the order the time placement relies on later.
     """
     check_export_layout(raw)
-    file_w = Window.partitionBy("meter_id", "source_file")
-    row_w = (Window.partitionBy("meter_id", "source_file", "row_no")
-             .orderBy(F.col("landed_at").desc()))
+    in_file = (Window.partitionBy("meter_id", "source_file")
+               .orderBy("row_no", F.col("landed_at").desc()))
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    previous_row = F.lag("row_no").over(in_file)
+    first_copy = previous_row.isNull() | (previous_row != F.col("row_no"))
     return (raw.select(*EXPORT_COLUMNS)
-            .withColumn("_latest", F.max("landed_at").over(file_w))
-            .withColumn("_pick", F.row_number().over(row_w))
-            .where((F.col("landed_at") == F.col("_latest")) & (F.col("_pick") == 1))
-            .drop("_latest", "_pick"))
+            .withColumn("_latest", F.max("landed_at").over(whole_file))
+            .withColumn("_first", first_copy)
+            .where((F.col("landed_at") == F.col("_latest")) & F.col("_first"))
+            .drop("_latest", "_first"))
 
 
 def append_exports(*batches: DataFrame) -> DataFrame:
