@@ -16,9 +16,9 @@ from voltspan import ZONE
 from voltspan.functions.localtime import (epoch_micros_ntz, local_day_start_utc, plus_hours,
                                            utc_to_wall)
 
-# Spine hours generated per block; blocks are spread over tasks before the
-# hours are generated, so a long span is built in parallel.
-SPINE_BLOCK_HOURS = 2048
+# Spine hours generated per block (one week); blocks are spread over tasks
+# before the hours are generated, so a long span is built in parallel.
+SPINE_BLOCK_HOURS = 168
 
 
 def meter_spans(valid: DataFrame) -> DataFrame:
@@ -46,11 +46,24 @@ def hour_spine(valid: DataFrame, zone: str = ZONE, held: DataFrame | None = None
                           .alias("_block"))
     lo = F.col("_block") * SPINE_BLOCK_HOURS
     hi = F.least(lo + (SPINE_BLOCK_HOURS - 1), F.col("_hours") - 1)
-    hours = (blocks.repartition("meter_id", "_block")
-             .select("meter_id", "first_ts", F.explode(F.sequence(lo, hi)).alias("_k")))
+    # The zone's offset at both ends of a block: when they agree, the whole
+    # week has that offset (clock changes are months apart) and local time
+    # is plain arithmetic; only blocks holding a change convert every hour.
+    start, end = plus_hours(F.col("first_ts"), lo), plus_hours(F.col("first_ts"), hi)
+
+    def offset_at(ts):
+        return F.timestamp_diff("SECOND", ts, utc_to_wall(ts, zone))
+
+    blocks = (blocks.repartition("meter_id", "_block")
+              .withColumns({"_lo": lo, "_hi": hi, "_off_lo": offset_at(start),
+                            "_off_hi": offset_at(end)}))
+    hours = blocks.select("meter_id", "first_ts", "_off_lo", "_off_hi",
+                          F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("_k"))
     ts_utc = plus_hours(F.col("first_ts"), F.col("_k"))
-    return hours.select("meter_id", ts_utc.alias("ts_utc"),
-                        utc_to_wall(ts_utc, zone).alias("local_ts"))
+    steady = F.col("_off_lo") == F.col("_off_hi")
+    local_ts = F.when(steady, F.timestamp_add("SECOND", F.col("_off_lo"), ts_utc)) \
+        .otherwise(utc_to_wall(ts_utc, zone))
+    return hours.select("meter_id", ts_utc.alias("ts_utc"), local_ts.alias("local_ts"))
 
 
 def align_to_spine(valid: DataFrame, zone: str = ZONE) -> DataFrame:
