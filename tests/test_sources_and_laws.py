@@ -131,3 +131,27 @@ def test_approximations_within_bounds(spark, odd):
     est = ru.approx_active_meters(valid).join(exact, "local_date")
     assert est.where(F.abs(F.col("meters_est") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
     assert est.count() == exact.count()
+
+
+def test_percentiles_within_rank_bound(spark, odd):
+    valid = jobs.valid(spark, odd).select(
+        "meter_id", F.year(F.col("local_ts").cast("date")).alias("year"),
+        F.month(F.col("local_ts").cast("date")).alias("month"),
+        F.col("usage_kwh").cast("double").alias("kwh"))
+    est = ru.approx_usage_percentiles(jobs.valid(spark, odd))
+    keys = ["meter_id", "year", "month"]
+    joined = valid.join(est, keys)
+    ranks = joined.groupBy(*keys, "n_readings", "p50_kwh", "p95_kwh").agg(
+        F.count_if(F.col("kwh") < F.col("p50_kwh")).alias("lt50"),
+        F.count_if(F.col("kwh") <= F.col("p50_kwh")).alias("le50"),
+        F.count_if(F.col("kwh") < F.col("p95_kwh")).alias("lt95"),
+        F.count_if(F.col("kwh") <= F.col("p95_kwh")).alias("le95"),
+        F.count("*").alias("n"))
+    assert ranks.where(F.col("n") != F.col("n_readings")).count() == 0
+    for q, lt, le in [(0.5, "lt50", "le50"), (0.95, "lt95", "le95")]:
+        target = F.ceil(F.lit(q) * F.col("n"))
+        slack = F.lit(0.01) * F.col("n")
+        # Some reading equal to the estimate must have a rank within the bound.
+        bad = ranks.where((F.col(le) < F.col(lt) + 1) | (F.col(lt) + 1 > target + slack)
+                          | (F.col(le) < target - slack))
+        assert bad.count() == 0
