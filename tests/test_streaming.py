@@ -102,3 +102,27 @@ def test_merge_is_order_and_rerun_independent(spark, tmp_path):
     got = merge.merged_readings(spark, store)
     want = rd.parse_readings(current_export_rows(rows.drop("_b")))
     assert _sorted(got) == _sorted(want)
+
+
+def _csv_file(folder, day, kwh):
+    os.makedirs(folder, exist_ok=True)
+    lines = ["date,usage"] + [f"{fx.export_text(w)},{kwh} kWh" for w in fx.hourly(day)]
+    with open(os.path.join(folder, fx.file_name(day)), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+
+
+def test_csv_folder_stream_lands_each_file_once(spark, tmp_path):
+    root = tmp_path / "downloads"
+    meter = str(root / "account_id=10" / "meter_id=1")
+    land, ckpt = str(tmp_path / "land"), str(tmp_path / "ckpt")
+    _csv_file(meter, dt.date(2024, 1, 8), 1)
+    sx.ingest_export_csvs(spark, str(root), land, ckpt)
+    _csv_file(meter, dt.date(2024, 1, 9), 2)
+    sx.ingest_export_csvs(spark, str(root), land, ckpt)
+    sx.ingest_export_csvs(spark, str(root), land, ckpt)
+    landed = spark.read.parquet(land)
+    assert landed.count() == 48
+    assert landed.select("source_file", "row_no").distinct().count() == 48
+    assert sorted(r.row_no for r in landed.where("usage = '2 kWh'").collect()) == list(range(1, 25))
+    readings = rd.parse_readings(current_export_rows(landed))
+    assert readings.count() == 48

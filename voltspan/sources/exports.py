@@ -66,19 +66,14 @@ def append_exports(*batches: DataFrame) -> DataFrame:
                           for f in EXPORT_SCHEMA.fields])
 
 
-def read_export_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Read export CSVs laid out as ``account_id=<a>/meter_id=<m>/<name>.csv``.
+def rows_of_whole_files(files: DataFrame) -> DataFrame:
+    """Export rows from whole CSV files: ``value`` (file text), ``_path`` and ``landed_at``.
 
-    Each file is read whole, so ``row_no`` is the line's position in its file
-    (1 for the first data row) whatever the partitioning.  The header must be
-    ``date,usage``; any other layout fails the job.  ``landed_at`` is the
-    file's modification time.
+    ``row_no`` is the line's position in its file (1 for the first data
+    row), so it never depends on how files are split into tasks.  The header
+    must be ``date,usage``; any other layout fails the job.  Account and meter
+    come from the ``account_id=<a>/meter_id=<m>/`` folders of the path.
     """
-    files = (spark.read.option("recursiveFileLookup", "true")
-             .text(root, wholetext=True, pathGlobFilter="*.csv")
-             .select("value",
-                     F.col("_metadata.file_path").alias("_path"),
-                     F.col("_metadata.file_modification_time").alias("landed_at")))
     path = F.url_decode(F.col("_path"))
     folder = r"account_id=(\d+)/meter_id=(\d+)/([^/]+)\z"
     lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
@@ -97,3 +92,17 @@ def read_export_folder(spark: SparkSession, root: str) -> DataFrame:
     return parsed.select("account_id", "meter_id", "source_file", "row_no",
                          F.col("_csv.date").alias("date"), F.col("_csv.usage").alias("usage"),
                          "landed_at")
+
+
+def read_export_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Read export CSVs laid out as ``account_id=<a>/meter_id=<m>/<name>.csv``.
+
+    Each file is read whole (see :func:`rows_of_whole_files`); ``landed_at``
+    is the file's modification time.
+    """
+    files = (spark.read.option("recursiveFileLookup", "true")
+             .text(root, wholetext=True, pathGlobFilter="*.csv")
+             .select("value",
+                     F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.file_modification_time").alias("landed_at")))
+    return rows_of_whole_files(files)
