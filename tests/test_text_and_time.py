@@ -91,3 +91,15 @@ def test_band_calendar(spark):
                       (saturday, "night"): 10, (saturday, "weekend"): 14}
     sat_8 = banded.where("local_ts = timestamp_ntz'2024-01-06 08:00:00'").first()
     assert sat_8.weekend and sat_8.peak and sat_8.band == "weekend"
+
+
+def test_zone_calendar_marks_clock_change_days(spark):
+    from voltspan.functions.localtime import zone_calendar
+    cal = zone_calendar(spark, first_year=2024, last_year=2025)
+    changes = sorted(r.cal_date for r in cal.where(~F.col("cal_steady")).collect())
+    assert changes == [dt.date(2024, 4, 7), dt.date(2024, 9, 29), dt.date(2025, 4, 6),
+                       dt.date(2025, 9, 28)]
+    offsets = {r.cal_date: r.cal_offset_s for r in cal.where(
+        F.col("cal_date").isin(dt.date(2024, 1, 8), dt.date(2024, 6, 1))).collect()}
+    assert offsets == {dt.date(2024, 1, 8): 13 * 3600, dt.date(2024, 6, 1): 12 * 3600}
+    assert cal.count() == 731

@@ -50,3 +50,36 @@ def plus_hours(ts: Column, hours) -> Column:
     """``ts`` moved by a number of elapsed hours (a literal or a column)."""
     amount = hours if isinstance(hours, Column) else F.lit(hours)
     return F.timestamp_add("HOUR", amount, ts)
+
+
+# Local dates covered by the zone calendar; readings outside fall back to
+# converting every row.
+CALENDAR_FIRST_YEAR = 1900
+CALENDAR_LAST_YEAR = 2100
+
+
+def zone_calendar(spark, zone: str = ZONE, first_year: int = CALENDAR_FIRST_YEAR,
+                  last_year: int = CALENDAR_LAST_YEAR):
+    """One row per local date: the zone's UTC offset that day and whether it stays fixed.
+
+    ``steady`` is true when local 00:00 exists, the next local midnight is
+    24 elapsed hours later and the offset is the same at both, so no clock
+    change falls on that date.  The table has a fixed size (about 73,000
+    rows for 1900-2100), small enough to broadcast whatever the data size.
+    """
+    import datetime as dt
+
+    first = dt.date(first_year, 1, 1)
+    n_days = (dt.date(last_year, 12, 31) - first).days + 1
+    days = spark.range(n_days).select(
+        F.date_add(F.lit(first), F.col("id").cast("int")).alias("cal_date"))
+    midnight = F.col("cal_date").cast("timestamp_ntz")
+    next_midnight = F.date_add(F.col("cal_date"), 1).cast("timestamp_ntz")
+    start = wall_to_utc(midnight, zone)
+    end = wall_to_utc(next_midnight, zone)
+    offset_start = F.timestamp_diff("SECOND", start, midnight)
+    offset_end = F.timestamp_diff("SECOND", end, next_midnight)
+    steady = ((utc_to_wall(start, zone) == midnight)
+              & (F.timestamp_diff("HOUR", start, end) == 24)
+              & (offset_start == offset_end))
+    return days.select("cal_date", offset_start.alias("cal_offset_s"), steady.alias("cal_steady"))

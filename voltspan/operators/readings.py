@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from voltspan import ZONE
 from voltspan.functions.bands import calendar_parts as _calendar
-from voltspan.functions.localtime import plus_hours, utc_to_wall, wall_to_utc
+from voltspan.functions.localtime import plus_hours, utc_to_wall, wall_to_utc, zone_calendar
 from voltspan.functions.text import with_local_time, with_usage_kwh
 
 # Reject reasons, in the order they are tested.
@@ -43,12 +43,21 @@ def _localize(timed: DataFrame, zone: str) -> DataFrame:
     later one; held once or more than twice, it cannot be placed.
     """
     local_ts = F.col("local_ts")
-    # Each conversion is its own column so it runs once per row.
-    staged = timed.withColumn("_earlier", wall_to_utc(local_ts, zone))
+    # On dates without a clock change (nearly all) the instant is the wall
+    # time minus the day's fixed offset, from the broadcast zone calendar of
+    # fixed size.  Other rows convert; each conversion is its own column so
+    # it runs once per row.
+    calendar = F.broadcast(zone_calendar(timed.sparkSession, zone))
+    staged = timed.join(calendar, local_ts.cast("date") == F.col("cal_date"), "left")
+    steady = F.coalesce(F.col("cal_steady"), F.lit(False))
+    staged = staged.withColumn(
+        "_earlier", F.when(steady, F.timestamp_add("SECOND", -F.col("cal_offset_s"), local_ts))
+        .otherwise(wall_to_utc(local_ts, zone)))
     staged = staged.withColumns({
-        "_back": utc_to_wall(F.col("_earlier"), zone),
-        "_next": utc_to_wall(plus_hours(F.col("_earlier"), 1), zone),
-    })
+        "_back": F.when(steady, local_ts).otherwise(utc_to_wall(F.col("_earlier"), zone)),
+        "_next": F.when(steady, plus_hours(local_ts, 1))
+        .otherwise(utc_to_wall(plus_hours(F.col("_earlier"), 1), zone)),
+    }).drop("cal_date", "cal_offset_s", "cal_steady")
     earlier = F.col("_earlier")
     skipped = F.col("_back") != local_ts
     repeated = F.col("_next") == local_ts
