@@ -24,7 +24,7 @@ def _files() -> dict[str, Path]:
     return found
 
 
-def reference_sql(name: str) -> str:
+def job_sql(name: str) -> str:
     """The complete DuckDB statement for the job ``name``."""
     return compose(_files()[name].read_text())
 
@@ -38,6 +38,6 @@ def compose(body: str) -> str:
     return "WITH\n" + base + "\n" + body
 
 
-def all_reference_sql() -> dict[str, str]:
-    """Every job that has reference SQL, by name."""
-    return {name: reference_sql(name) for name in _files()}
+def all_job_sql() -> dict[str, str]:
+    """Every job that has job SQL, by name."""
+    return {name: job_sql(name) for name in _files()}
