@@ -74,11 +74,46 @@ def align_to_spine(valid: DataFrame, zone: str = ZONE) -> DataFrame:
             .select("meter_id", "ts_utc", "local_ts", "source_file", "row_no", "usage_kwh"))
 
 
+# Hours per block when finding gaps: one UTC day.
+GAP_BLOCK_HOURS = 24
+
+
 def missing_hours(valid: DataFrame, zone: str = ZONE) -> DataFrame:
-    """Spine hours with no valid reading; none before a meter's first or after its last."""
-    held = instants(valid)
-    return (hour_spine(valid, zone, held)
-            .join(held.select("meter_id", "ts_utc"), ["meter_id", "ts_utc"], "left_anti"))
+    """Spine hours with no valid reading; none before a meter's first or after its last.
+
+    No spine is built.  Readings are grouped by meter and 24-hour block of
+    the UTC grid, keeping the set of hours present (at most 24 per block,
+    combined map-side).  The missing hours are those absent inside each
+    present block, within the meter's first and last reading, plus every
+    hour of the empty blocks between one present block and the next.  The
+    second step orders a meter's blocks, one row per day at most, so its
+    size follows the calendar span, not the number of readings.
+    """
+    hour_no = F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                               F.col("ts_utc"))
+    blocks = (valid.select("meter_id", hour_no.alias("_h"))
+              .groupBy("meter_id", F.floor(F.col("_h") / GAP_BLOCK_HOURS).alias("_block"))
+              .agg(F.collect_set("_h").alias("_present"), F.min("_h").alias("_lo"),
+                   F.max("_h").alias("_hi")))
+    meter_w = Window.partitionBy("meter_id")
+    ordered = meter_w.orderBy("_block")
+    blocks = blocks.withColumns({
+        "_first": F.min("_lo").over(meter_w),
+        "_last": F.max("_hi").over(meter_w),
+        "_next_block": F.lead("_block").over(ordered),
+    })
+    start = F.col("_block") * GAP_BLOCK_HOURS
+    end = start + (GAP_BLOCK_HOURS - 1)
+    inside = F.array_except(
+        F.sequence(F.greatest(start, F.col("_first")), F.least(end, F.col("_last"))),
+        F.col("_present"))
+    between = F.when(F.col("_next_block") > F.col("_block") + 1,
+                     F.sequence(end + 1, F.col("_next_block") * GAP_BLOCK_HOURS - 1)) \
+        .otherwise(F.array().cast("array<bigint>"))
+    gaps = blocks.select("meter_id", F.explode(F.concat(inside, between)).alias("_h"))
+    ts_utc = F.timestamp_add("HOUR", F.col("_h"),
+                             F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return gaps.select("meter_id", ts_utc.alias("ts_utc"), utc_to_wall(ts_utc, zone).alias("local_ts"))
 
 
 def duplicate_readings(valid: DataFrame) -> DataFrame:
