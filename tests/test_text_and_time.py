@@ -103,3 +103,14 @@ def test_zone_calendar_marks_clock_change_days(spark):
         F.col("cal_date").isin(dt.date(2024, 1, 8), dt.date(2024, 6, 1))).collect()}
     assert offsets == {dt.date(2024, 1, 8): 13 * 3600, dt.date(2024, 6, 1): 12 * 3600}
     assert cal.count() == 731
+
+
+def test_strict_parsing_fails_on_a_bad_row(spark):
+    import pytest
+    walls = fx.hourly(dt.date(2024, 9, 29), range(24))
+    raw = fx.export_rows(spark, [(w, 1) for w in walls])
+    assert rd.parse_readings(current_export_rows(raw)).count() == 23
+    with pytest.raises(Exception, match="skipped_hour"):
+        rd.parse_readings(current_export_rows(raw), on_error="raise").collect()
+    good = fx.export_rows(spark, [(w, 1) for w in fx.hourly(dt.date(2024, 1, 8))])
+    assert rd.parse_readings(current_export_rows(good), on_error="raise").count() == 24

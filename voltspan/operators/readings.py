@@ -85,18 +85,28 @@ def _localize(timed: DataFrame, zone: str) -> DataFrame:
             .drop("_earlier", "_back", "_next", "_repeats", "_n_same", "_nth"))
 
 
-def classified_rows(current: DataFrame, zone: str = ZONE) -> DataFrame:
+def classified_rows(current: DataFrame, zone: str = ZONE, on_error: str = "reject") -> DataFrame:
     """Every current export row with ``local_ts``, ``ts_utc``, ``usage_kwh`` and ``reason``.
 
     ``reason`` is null for valid readings.  Valid readings and rejects are two
     filters of this one plan, so together they partition the current rows.
+    With ``on_error="raise"`` the first row that is not a valid reading fails
+    the job instead, naming its file, row and reason.
     """
+    if on_error not in ("reject", "raise"):
+        raise ValueError("on_error must be 'reject' or 'raise'")
     placed = _localize(normalize_usage(normalize_times(current)), zone)
     reason = (F.when(F.col("local_ts").isNull(), F.lit("bad_date"))
               .when(F.minute("local_ts") != 0, F.lit("off_grid"))
               .when(F.col("_tz_issue").isNotNull(), F.col("_tz_issue"))
               .when(F.col("usage_kwh").isNull(), F.lit("bad_usage")))
-    return placed.withColumn("reason", reason).drop("_tz_issue")
+    out = placed.withColumn("reason", reason).drop("_tz_issue")
+    if on_error == "raise":
+        message = F.format_string("export row %s of %s is not a valid reading: %s",
+                                  F.col("row_no"), F.col("source_file"), F.col("reason"))
+        out = out.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(message))
+                             .cast("string"))
+    return out
 
 
 def localize_readings(current: DataFrame, zone: str = ZONE) -> DataFrame:
@@ -111,9 +121,13 @@ def valid_readings(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull())
 
 
-def parse_readings(current: DataFrame, zone: str = ZONE) -> DataFrame:
-    """Valid hourly readings: local time, UTC instant and kWh, repeats kept."""
-    return (valid_readings(classified_rows(current, zone))
+def parse_readings(current: DataFrame, zone: str = ZONE, on_error: str = "reject") -> DataFrame:
+    """Valid hourly readings: local time, UTC instant and kWh, repeats kept.
+
+    Rows that are not valid readings are left out (see :func:`reject_bad_rows`
+    for the quarantine), or fail the job with ``on_error="raise"``.
+    """
+    return (valid_readings(classified_rows(current, zone, on_error))
             .select("account_id", "meter_id", "source_file", "row_no",
                     "local_ts", "ts_utc", "usage_kwh"))
 
