@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from voltspan.functions.bands import band as band_of
 from voltspan.functions.bands import band_flags
-from voltspan.operators.joins import METER_BROADCAST_ROWS, PLAN_BROADCAST_ROWS, broadcast_if_small
+from voltspan.operators.joins import METER_BROADCAST_ROWS, broadcast_if_small
 from voltspan.schemas import BANDS, KWH, RATE, TARIFF_CHARGES
 
 def validate_tariffs(tariffs: DataFrame) -> DataFrame:
@@ -70,10 +70,12 @@ def tariff_rates(tariffs: DataFrame) -> DataFrame:
 
 
 def meter_plan_rates(meters: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Meters whose plan is a valid plan, matched exactly, with that plan's rates."""
-    rates = broadcast_if_small(plan_rates(tariffs), PLAN_BROADCAST_ROWS)
+    """Meters whose plan is a valid plan, matched exactly, with that plan's rates.
+
+    The tariff sheet is tiny; Spark's own size estimate broadcasts it.
+    """
     return (meters.select("meter_id", "plan_id").where(F.col("plan_id").isNotNull())
-            .join(rates, "plan_id"))
+            .join(plan_rates(tariffs), "plan_id"))
 
 
 def meter_plans_for_join(meters: DataFrame, tariffs: DataFrame) -> DataFrame:
