@@ -155,3 +155,13 @@ def test_percentiles_within_rank_bound(spark, odd):
         bad = ranks.where((F.col(le) < F.col(lt) + 1) | (F.col(lt) + 1 > target + slack)
                           | (F.col(le) < target - slack))
         assert bad.count() == 0
+
+
+def test_orphan_meter_rows(spark):
+    day = dt.date(2024, 1, 8)
+    known = fx.export_rows(spark, [(w, 1) for w in fx.hourly(day)], meter_id=1)
+    unknown = fx.export_rows(spark, [(w, 1) for w in fx.hourly(day) + fx.hourly(day + dt.timedelta(1))],
+                             meter_id=2, account_id=20)
+    current = current_export_rows(known.unionByName(unknown))
+    got = [tuple(r) for r in qa.orphan_meter_rows(current, fx.meters(spark, {1: "default"})).collect()]
+    assert got == [(2, 20, 48, 2)]
