@@ -184,27 +184,36 @@ def meter_quality_summary(classified: DataFrame) -> DataFrame:
                                F.col("reason").isNull().alias("valid"))
             .agg(F.count(F.lit(1)).alias("n")))
     valid = F.col("valid")
-    rows = (base.groupBy("meter_id")
+    n = F.col("n")
+    zero = F.lit(0).cast("bigint")
+    # One chain (instant, then day, then meter) and no join, so the
+    # readings are parsed once.
+    days = (base.groupBy("meter_id", "local_date")
             .agg(F.sum("n").alias("export_rows"),
-                 F.sum(F.when(valid, F.col("n")).otherwise(F.lit(0))).alias("valid_readings"),
-                 F.sum(F.when(~valid, F.col("n")).otherwise(F.lit(0))).alias("rejected_rows"),
+                 F.sum(F.when(valid, n).otherwise(zero)).alias("valid_readings"),
+                 F.sum(F.when(~valid, n).otherwise(zero)).alias("rejected_rows"),
                  F.min(F.when(valid, F.col("ts_utc"))).alias("first_ts_utc"),
                  F.max(F.when(valid, F.col("ts_utc"))).alias("last_ts_utc"),
-                 F.count_if(valid).alias("_instants"),
-                 F.sum(F.when(valid & (F.col("n") > 1), F.col("n")).otherwise(F.lit(0)))
-                 .alias("duplicate_rows")))
-    odd_days = (base.where(valid).groupBy("meter_id", "local_date").agg(F.sum("n").alias("n"))
-                .groupBy("meter_id").agg(F.count_if(F.col("n") != 24).alias("irregular_days")))
+                 F.count_if(valid).alias("instants"),
+                 F.sum(F.when(valid & (n > 1), n).otherwise(zero)).alias("duplicate_rows")))
+    meters = (days.groupBy("meter_id")
+              .agg(F.sum("export_rows").alias("export_rows"),
+                   F.sum("valid_readings").alias("valid_readings"),
+                   F.sum("rejected_rows").alias("rejected_rows"),
+                   F.min("first_ts_utc").alias("first_ts_utc"),
+                   F.max("last_ts_utc").alias("last_ts_utc"),
+                   F.sum("instants").alias("_instants"),
+                   F.sum("duplicate_rows").alias("duplicate_rows"),
+                   F.count_if((F.col("valid_readings") > 0) & (F.col("valid_readings") != 24))
+                   .alias("irregular_days")))
     spine = F.coalesce(F.timestamp_diff("HOUR", F.col("first_ts_utc"), F.col("last_ts_utc")) + 1,
                        F.lit(0).cast("bigint"))
-    return (rows.join(odd_days, "meter_id", "left")
-            .select("meter_id", "export_rows", "valid_readings", "rejected_rows",
-                    spine.alias("spine_hours"),
-                    (spine - F.col("_instants")).alias("missing_hours"),
-                    F.col("duplicate_rows").cast("bigint").alias("duplicate_rows"),
-                    F.coalesce(F.col("irregular_days"), F.lit(0)).cast("bigint")
-                    .alias("irregular_days"),
-                    "first_ts_utc", "last_ts_utc"))
+    return meters.select("meter_id", "export_rows", "valid_readings", "rejected_rows",
+                         spine.alias("spine_hours"),
+                         (spine - F.col("_instants")).alias("missing_hours"),
+                         F.col("duplicate_rows").cast("bigint").alias("duplicate_rows"),
+                         F.col("irregular_days").cast("bigint").alias("irregular_days"),
+                         "first_ts_utc", "last_ts_utc")
 
 
 def overtaken_files(files: DataFrame) -> DataFrame:
