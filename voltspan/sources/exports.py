@@ -43,7 +43,10 @@ def current_export_rows(raw: DataFrame) -> DataFrame:
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     previous_row = F.lag("row_no").over(in_file)
     first_copy = previous_row.isNull() | (previous_row != F.col("row_no"))
-    return (raw.select(*EXPORT_COLUMNS)
+    # A row without a meter belongs to no file.  Stating that here gives every
+    # branch of a plan the same pushed-down scan filter (joins on meter_id
+    # would infer it for some branches only), so their shuffles are shared.
+    return (raw.select(*EXPORT_COLUMNS).where(F.col("meter_id").isNotNull())
             .withColumn("_latest", F.max("landed_at").over(whole_file))
             .withColumn("_first", first_copy)
             .where((F.col("landed_at") == F.col("_latest")) & F.col("_first"))
