@@ -13,5 +13,5 @@ def available_days(portal_days: DataFrame) -> DataFrame:
     positive checks matter; the aggregation combines map-side.
     """
     return (portal_days.where(F.col("has_data"))
-            .groupBy("meter_id", "day").agg(F.count(F.lit(1)).alias("_checks"))
+            .groupBy("meter_id", "day").agg(F.count(F.lit(1)).alias("_n_checks"))
             .select("meter_id", "day"))
