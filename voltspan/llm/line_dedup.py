@@ -3,8 +3,8 @@
 The index is a table with the number of documents that hold each line.  Lines
 held by at least ``min_documents`` are common.  Their fingerprints are kept in
 cuckoo filters, one per shard of the hash range, which the tasks map into memory
-from the shared work folder: while a task reads documents it passes on only the
-lines that a filter knows, and the exact counts then settle these few.  Unlike a
+from the shared work folder: while a task reads documents it looks up only the
+lines that a filter knows among those whose exact count is high enough.  Unlike a
 Bloom filter, a cuckoo filter can forget a line, so taking documents out of the
 index undoes exactly what adding them did.
 
@@ -21,9 +21,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from voltspan.llm.key_set import KeySet, key_shard
 from voltspan.llm.shared_arrays import map_array, save_array
-from voltspan.llm.words import WHITE_SPACE, byte_codes, list_column, mix, slices, text_bytes
+from voltspan.llm.words import WHITE_SPACE, byte_codes, mix, slices, text_bytes
 from voltspan.session import materialize, scratch_path
 
 MIN_DOCUMENTS = 10
@@ -113,7 +115,7 @@ def line_keys(column: pa.Array):
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes[part] * power[:-1], dtype=np.uint64)])
         # Scaling by the powers that are left makes equal lines equal wherever they stand.
         scaled = (total[end] - total[begin]) * power[len(part) - begin]
-        keys[full] = mix(scaled * np.uint64(pow(0x9E3779B97F4A7C15, -len(part), 1 << 64))) | np.uint64(1)
+        keys[full] = np.maximum(mix(scaled * np.uint64(pow(0x9E3779B97F4A7C15, -len(part), 1 << 64))), np.uint64(1))
         yield lo, hi, keys, first
 
 
@@ -130,6 +132,7 @@ class LineIndex:
         self.folder = scratch_path(spark, "line-filters")
         self.counts: DataFrame | None = None
         self.filters: dict[int, str] = {}
+        self.common = KeySet(self.shards, {})
 
     def add(self, docs: DataFrame) -> "LineIndex":
         """Count the lines of more documents."""
@@ -175,58 +178,70 @@ class LineIndex:
             while not fits:
                 held = CuckooFilter.for_keys(size)
                 fits, size = held.insert(keys[now]), 2 * size
-            return pa.table({"shard": pa.array([shard], pa.int64()), "name": [save_array(folder, held.table)]})
+            return pa.table({"shard": pa.array([shard], pa.int64()), "name": [save_array(folder, held.table)],
+                             "keys": [save_array(folder, np.sort(keys[now]))]})
 
         common = counts.where((F.col("n") >= least) | (F.col("before") >= least))
-        made = common.groupBy(_shard("key", self.shards).cast("long").alias("shard")).applyInArrow(
-            update, "shard long, name string").collect()
+        made = common.groupBy(F.pmod("key", F.lit(self.shards)).cast("long").alias("shard")).applyInArrow(
+            update, "shard long, name string, keys string").collect()
         self.filters = {**old, **{r.shard: r.name for r in made}}
-
-    def common_lines(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, lines``: numbers (from 0) of each document's common lines, if it has any."""
-        filters, shards = self.filters, self.shards
+        self.common = KeySet(self.shards, {**self.common.names, **{r.shard: r.keys for r in made}})
+
+    def _find_common(self):
+        """A function for tasks: which of the line keys are common."""
+        filters, common, shards = self.filters, self.common, self.shards
+
+        def opened():
+            held, exact = {k: CuckooFilter(map_array(name)) for k, name in filters.items()}, common.open()
+
+            def find(keys: np.ndarray) -> np.ndarray:
+                shard, known = key_shard(keys, shards), np.zeros(len(keys), bool)
+                order = np.argsort(shard, kind="stable")
+                edges = np.searchsorted(shard[order], np.arange(shards + 1))
+                for k, table in held.items():
+                    own = order[edges[k]:edges[k + 1]]
+                    if len(own):
+                        known[own] = table.contains(keys[own])
+                maybe = np.flatnonzero(known & (keys != 0))
+                known[:] = False
+                known[maybe] = exact.contains(keys[maybe])
+                return known
+            return find
+        return opened
+
+    def _without(self, docs: DataFrame, counts: bool) -> DataFrame:
+        """``docs`` with common lines gone from ``text``; and, if asked for, how many lines there were and went."""
+        opened, place = self._find_common(), docs.columns.index("text")
 
         def run(batches):
-            held = {k: CuckooFilter(map_array(name)) for k, name in filters.items()}
+            find = opened()
             for batch in batches:
-                for lo, hi, keys, first in line_keys(batch.column(1)):
-                    shard = (keys.view(np.int64) >> 40) % shards
-                    known = np.zeros(len(keys), bool)
-                    order = np.argsort(shard, kind="stable")
-                    edges = np.searchsorted(shard[order], np.arange(shards + 1))
-                    for k, table in held.items():
-                        own = order[edges[k]:edges[k + 1]]
-                        if len(own):
-                            known[own] = table.contains(keys[own])
-                    at = np.flatnonzero(known & (keys != 0))
-                    doc = np.searchsorted(first, at, "right") - 1
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(lo, hi - lo).take(pa.array(doc)), pa.array(at - first[doc]),
-                         pa.array(keys[at].view(np.int64))], ["doc_id", "line", "key"])
-
-        met = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, line long, key long")
-        common = materialize(self.spark, self.counts.where(F.col("n") >= self.min_documents).select("key"), "common-lines")
-        return met.join(common, "key").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-
-    def _without(self, docs: DataFrame) -> DataFrame:
-        """``row`` (the document), its text without common lines, and how many lines there were and went."""
-        common = materialize(self.spark, self.common_lines(docs), "dropped-lines")
-        found = docs.select(F.struct(*docs.columns).alias("row")).join(
-            common, F.col("row.doc_id").cast("long") == F.col("doc_id"), "left")
-        lines = F.split(F.coalesce("row.text", F.lit("")), "\n", -1)
-        drop = F.map_from_arrays("lines", "lines")
-        kept = F.array_join(F.filter(lines, lambda x, i: ~F.map_contains_key(drop, i.cast("long"))), "\n")
-        return found.select("row", F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(kept).alias("text"),
-                            F.size(lines).cast("long").alias("n_lines"),
-                            F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).cast("long").alias("n_dropped"))
+                for lo, hi, keys, first in line_keys(batch.column(place)):
+                    part = batch.slice(lo, hi - lo)
+                    drop = find(keys)
+                    dropped = np.diff(np.concatenate([[0], np.cumsum(drop)])[first])
+                    texts = part.column(place).to_pylist()
+                    for i in np.flatnonzero(dropped).tolist():
+                        gone = drop[first[i]:first[i + 1]].tolist()
+                        texts[i] = "\n".join(line for line, out in zip(texts[i].split("\n"), gone) if not out)
+                    columns = [*part.columns]
+                    columns[place] = pa.array(texts, pa.string())
+                    more = [pa.array(np.diff(first)), pa.array(dropped)] if counts else []
+                    yield pa.RecordBatch.from_arrays(columns + more, names)
+
+        schema = StructType([StructField(f.name, f.dataType) for f in docs.schema])
+        if counts:
+            schema = schema.add("n_lines", "long").add("n_dropped", "long")
+        names = schema.names
+        return docs.mapInArrow(run, schema)
 
     def line_report(self, docs: DataFrame) -> DataFrame:
         """``doc_id, text, n_lines, n_dropped``: the text without common lines."""
-        return self._without(docs).select("row.doc_id", "text", "n_lines", "n_dropped")
+        return self._without(docs.select("doc_id", "text"), counts=True)
 
     def drop_common_lines(self, docs: DataFrame) -> DataFrame:
         """``docs`` as it was, but with common lines gone from ``text``."""
-        return self._without(docs).select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+        return self._without(docs, counts=False)
 
 
 __all__ = ["CuckooFilter", "LineIndex", "line_keys"]
