@@ -24,15 +24,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltspan.llm.key_blocks import BLOCKS, count_blocks, joined, key_blocks, shard_of, sum_by_key
 from voltspan.llm.shared_arrays import map_array, save_array
 from voltspan.llm.words import WHITE_SPACE, Words, byte_codes, mix, word_slices
 from voltspan.session import scratch_path
 
 END = np.uint64(0x2545F4914F6CDD1D)
-#: Keys that a task gathers before it counts them and sends them on.
-GATHER = 3_000_000
 UNKNOWN = np.int64(-1)
-_BLOCKS = "shard long, keys binary, counts binary"
 
 
 def with_end(words: Words) -> Words:
@@ -40,47 +38,6 @@ def with_end(words: Words) -> Words:
     return Words(np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first)))
 
 
-def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in ascending order and the sum of each one's values."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    head = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[head], np.add.reduceat(values[order], head) if len(keys) else values[:0]
-
-
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Which of ``shards`` equal parts of the hash range each hash is in."""
-    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-
-
-def _blocks(keys: np.ndarray, values: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(shard, kind="stable")
-    names, at = np.unique(shard[order], return_index=True)
-    ends = np.append(at[1:], len(order))
-    cut = lambda x: pa.array([x[order[a:b]].tobytes() for a, b in zip(at, ends)], pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), cut(keys), cut(values)],
-                                      ["shard", "keys", "counts"])
-
-
-def _gathered(parts, place):
-    """Count the keys of several slices together and send them on in blocks."""
-    held, size = [], 0
-    for keys in parts:
-        held.append(keys)
-        size += len(keys)
-        if size >= GATHER:
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
-            yield _blocks(keys, n, place(keys))
-            held, size = [], 0
-    if size:
-        keys, n = np.unique(np.concatenate(held), return_counts=True)
-        yield _blocks(keys, n, place(keys))
-
-
-def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for chunk in column.chunks for x in chunk])
-
-
 @dataclass
 class Vocabulary:
     """Word hashes in shards; a word's number is its place among all of them."""
@@ -144,11 +101,11 @@ class BigramModel:
         folder = self.folder
 
         def merge(key, table):
-            keys, n = sum_by_key(_joined(table["keys"], np.uint64), _joined(table["counts"], np.int64))
+            keys, n = sum_by_key(joined(table["keys"], np.uint64), joined(table["counts"], np.int64))
             return pa.table({"shard": pa.array([key[0].as_py()], pa.int64()), "size": [len(keys)],
                              "total": [int(n.sum())], "few": [_few(n)],
                              "keys": [save_array(folder, keys)],
-                             "counts": [save_array(folder, n.astype(np.uint32 if n.max() < 1 << 32 else np.uint64))]})
+                             "counts": [save_array(folder, n.astype(np.min_scalar_type(n.max())))]})
 
         return blocks.groupBy("shard").applyInArrow(
             merge, "shard long, size long, total long, few array<long>, keys string, counts string"
@@ -160,9 +117,9 @@ class BigramModel:
         def run(batches):
             codes = byte_codes(WHITE_SPACE)
             parts = (with_end(w).hashes for b in batches for _, _, w in word_slices(b.column(0), codes))
-            yield from _gathered(parts, lambda keys: shard_of(keys, shards))
+            yield from count_blocks(parts, lambda keys: shard_of(keys, shards))
 
-        rows = {r.shard: r for r in self._merge(texts.mapInArrow(run, _BLOCKS))}
+        rows = {r.shard: r for r in self._merge(texts.mapInArrow(run, BLOCKS))}
         self.tokens, self.words = sum(r.total for r in rows.values()), sum(r.size for r in rows.values())
         if self.words >= 1 << 32:
             raise ValueError("more than 2**32 distinct words")
@@ -179,9 +136,9 @@ class BigramModel:
             end = known.find(np.array([END]))[0][0]
             parts = (pair_keys(known.find(t.hashes)[0], t.first, end) for b in batches
                      for _, _, w in word_slices(b.column(0), codes) for t in [with_end(w)])
-            yield from _gathered(parts, lambda keys: shard_of(mix(keys), shards))
+            yield from count_blocks(parts, lambda keys: shard_of(mix(keys), shards))
 
-        rows = {r.shard: r for r in self._merge(texts.mapInArrow(run, _BLOCKS))}
+        rows = {r.shard: r for r in self._merge(texts.mapInArrow(run, BLOCKS))}
         self.pairs = [(rows[k].keys, rows[k].counts) if k in rows else None for k in range(shards)]
         self.pair_types = sum(r.size for r in rows.values())
         self.pair_discounts = discounts(np.sum([r.few for r in rows.values()] or [[0] * 4], axis=0))
@@ -198,18 +155,18 @@ class BigramModel:
                     left, mass = sum_by_key(before, cut[np.minimum(counts, 3).astype(np.int64)])
                     word, follows = np.unique(word, return_counts=True)
                     shard = lambda x: np.searchsorted(base, x, "right") - 1
-                    yield _blocks(left, mass, 2 * shard(left))
-                    yield _blocks(word, follows.astype(np.float64), 2 * shard(word) + 1)
+                    yield key_blocks(left, mass, 2 * shard(left))
+                    yield key_blocks(word, follows.astype(np.float64), 2 * shard(word) + 1)
 
         def merge(key, table):
             k = key[0].as_py()
-            keys, values = _joined(table["keys"], np.uint64), _joined(table["counts"], np.float64)
+            keys, values = joined(table["keys"], np.uint64), joined(table["counts"], np.float64)
             out = np.bincount((keys - np.uint64(base[k // 2])).astype(np.int64), values, base[k // 2 + 1] - base[k // 2])
             return pa.table({"shard": pa.array([k], pa.int64()), "few": [_few(out) if k % 2 else [0] * 4],
                              "more": [int((out > 2).sum())], "name": [save_array(folder, out.astype(np.float32))]})
 
         names = self.spark.createDataFrame([p for p in self.pairs if p], "keys string, counts string")
-        rows = names.repartition(max(1, len(self.pairs))).mapInArrow(run, _BLOCKS).groupBy("shard").applyInArrow(
+        rows = names.repartition(max(1, len(self.pairs))).mapInArrow(run, BLOCKS).groupBy("shard").applyInArrow(
             merge, "shard long, few array<long>, more long, name string").collect()
         at = {r.shard: r.name for r in rows}
         self.mass = [at.get(2 * k) for k in range(self.shards)]
