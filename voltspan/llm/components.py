@@ -50,4 +50,17 @@ def component_labels(links: DataFrame) -> DataFrame:
         links.select(F.col("a").alias("id"), F.col("a").alias("component")).distinct())
 
 
-__all__ = ["component_labels"]
+def join_components(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``id, component`` after more links; only links between the components so far are followed."""
+    if labels is None:
+        return component_labels(links)
+    of = lambda side: labels.select(F.col("id").alias(side), F.col("component").alias(f"{side}_now"))
+    new = links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+        F.coalesce("a_now", "a").alias("a"), F.coalesce("b_now", "b").alias("b"))
+    moved = component_labels(new).select(F.col("id").alias("component"), F.col("component").alias("to"))
+    known = labels.join(moved, "component", "left").select("id", F.coalesce("to", "component").alias("component"))
+    added = moved.join(labels.select(F.col("id").alias("component")), "component", "left_anti")
+    return known.unionByName(added.select(F.col("component").alias("id"), F.col("to").alias("component")))
+
+
+__all__ = ["component_labels", "join_components"]

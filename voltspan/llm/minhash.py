@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltspan.llm.components import component_labels
+from voltspan.llm.components import join_components
+from voltspan.llm.key_set import KeySet, key_set
 from voltspan.llm.words import (WHITE_SPACE, Words, byte_codes, chain, distinct_sorted, list_column,
                                 mix, shingles, word_slices)
 from voltspan.session import materialize
@@ -90,9 +91,9 @@ def sketch(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
         run, "doc_id long, n_shingles long, key1 long, key2 long, buckets array<long>")
 
 
-def _full_sets(docs: DataFrame) -> DataFrame:
+def _full_sets(docs: DataFrame, used: KeySet) -> DataFrame:
     def run(batches):
-        for ids, sets in _shingle_sets(batches, byte_codes(WHITE_SPACE)):
+        for ids, sets in _shingle_sets(map(used.open().rows, batches), byte_codes(WHITE_SPACE)):
             yield pa.RecordBatch.from_arrays([ids, list_column(sets.hashes, sets.first)], ["id", "shingles"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "id long, shingles array<long>")
@@ -103,17 +104,15 @@ def star_pairs(members: DataFrame, turn: int) -> DataFrame:
 
     ``members`` has bucket, id, n and component.  The sizes of both sets must allow the similarity.
     """
-    own = F.struct("id", "n", "component")
     by_hash = lambda k: F.min(F.struct(F.xxhash64(F.lit(2 * turn + k), F.col("component"), F.col("id")).alias("h"),
-                                       *["id", "n", "component"]))
+                                       "id", "n", "component"))
+    smallest = F.min(F.struct(F.lit(0).cast("long").alias("h"), "id", "n", "component"))
     centres = members.groupBy("bucket").agg(
-        F.min("component").alias("lo"), F.max("component").alias("hi"),
-        F.min(own).alias("c0"), by_hash(0).alias("c1"), by_hash(1).alias("c2")).where("lo < hi").select(
-        "bucket", F.array_distinct(F.array("c0", *[F.struct(f"{c}.id", f"{c}.n", f"{c}.component")
-                                                   for c in ("c1", "c2")])).alias("centres"))
-    pairs = members.join(centres, "bucket").select("id", "n", "component", F.explode("centres").alias("c"))
-    fits = 100 * F.least("n", "c.n") >= SIMILARITY_PERCENT * F.greatest("n", "c.n")
-    return pairs.where((F.col("component") != F.col("c.component")) & fits).select(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.array(smallest, by_hash(0), by_hash(1)).alias("centres")).where(
+        "lo < hi").select("bucket", "centres")
+    fits = lambda c: (c["component"] != F.col("component")) & (
+        100 * F.least(F.col("n"), c["n"]) >= SIMILARITY_PERCENT * F.greatest(F.col("n"), c["n"]))
+    return members.join(centres, "bucket").select("id", F.explode(F.filter("centres", fits)).alias("c")).select(
         F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct()
 
 
@@ -140,9 +139,8 @@ def near_duplicates(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> Da
     shared = materialize(spark, buckets.join(
         buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket"), "bucket"),
         "buckets")
-    sets = materialize(spark, _full_sets(docs.join(
-        shared.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")), "shingle-sets")
-    links, labels, tried, turn = None, None, None, 0
+    sets = materialize(spark, _full_sets(docs, key_set(shared.select("id").distinct())), "shingle-sets")
+    labels, tried, turn = None, None, 0
     while True:
         members = shared.withColumn("component", F.col("id")) if labels is None else shared.join(
             labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -151,14 +149,11 @@ def near_duplicates(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> Da
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = materialize(spark, pairs, "pairs")
         found = materialize(spark, confirm(pairs, sets), "links")
-        if found.isEmpty():
+        if turn and found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
+        labels = materialize(spark, join_components(labels, found), "labels")
         tried = pairs if tried is None else tried.unionByName(pairs)
-        labels = materialize(spark, component_labels(links), "labels")
         turn += 1
-    if labels is None:
-        labels = spark.createDataFrame([], "id long, component long")
     classes = classes.join(labels, "id", "left").select(*whole, F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return sketches.drop("buckets").join(classes, whole, "left").select(
