@@ -70,6 +70,19 @@ def test_ingest_lands_each_row_once_across_restarts(spark, tmp_path):
     assert _sorted(landed) == _sorted(expected)
 
 
+def test_ingest_keeps_late_rows_and_old_files(spark, tmp_path):
+    src, land, ckpt = str(tmp_path / "src"), str(tmp_path / "land"), str(tmp_path / "ckpt")
+    late = [_landing(dt.date(2024, 1, 9), 2, (2024, 6, 10, 3)), _landing(dt.date(2024, 1, 8), 1, (2024, 6, 1, 3))]
+    _write_arrivals(spark, src, late[:1])
+    sx.ingest_exports(spark, src, land, ckpt)
+    _write_arrivals(spark, src, late)
+    old = 1_700_000_000 - 30 * 86_400
+    os.utime(f"{src}/part-001.parquet", (old, old))
+    sx.ingest_exports(spark, src, land, ckpt)
+    sx.ingest_exports(spark, src, land, ckpt)
+    assert _sorted(spark.read.parquet(land)) == _sorted(_all_rows(spark, late))
+
+
 def test_daily_usage_stream_equals_batch(spark, tmp_path):
     src, state, ckpt = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ckpt")
     _write_arrivals(spark, src, ARRIVALS[:4])

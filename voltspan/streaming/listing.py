@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from voltspan.operators import downloads as dl
 from voltspan.schemas import LISTING_SCHEMA
 from voltspan.sources.listing import export_manifest
+from voltspan.streaming.exports import ANY_AGE
 
 
 def track_newest_held(spark: SparkSession, listing_dir: str, state_dir: str, checkpoint_dir: str,
@@ -21,7 +22,7 @@ def track_newest_held(spark: SparkSession, listing_dir: str, state_dir: str, che
     micro-batch writes the meters it changed to its own ``batch_id``
     partition, overwritten if the batch is replayed.
     """
-    reader = spark.readStream.schema(LISTING_SCHEMA)
+    reader = spark.readStream.schema(LISTING_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     newest = (export_manifest(reader.parquet(listing_dir))
