@@ -1,6 +1,7 @@
 """Small hand-built inputs: export rows, meters, tariffs and periods for one or more meters.
 
-The readings and tariffs here are made up for the tests.
+The readings are made up for the tests. Most tariffs are published rates, which the
+expected totals need.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ TARIFF_SCHEMA = T.StructType([
     T.StructField("discount", T.DecimalType(5, 4)),
 ])
 
-# Made-up plans: cents before tax for daily, night, peak, off-peak, weekend; discount.
+# Published rates, but for one made-up plan: cents before tax for daily, night, peak, off-peak, weekend; discount.
 PLANS = {
     "plan_a": ("271.00", "23.94", "26.59", "23.94", "23.94", "0"),
     "plan_b": ("239.90", "15.60", "31.70", "31.70", "31.70", "0"),
