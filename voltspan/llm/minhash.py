@@ -112,8 +112,11 @@ def star_pairs(members: DataFrame, turn: int) -> DataFrame:
         "lo < hi").select("bucket", "centres")
     fits = lambda c: (c["component"] != F.col("component")) & (
         100 * F.least(F.col("n"), c["n"]) >= SIMILARITY_PERCENT * F.greatest(F.col("n"), c["n"]))
-    return members.join(centres, "bucket").select("id", F.explode(F.filter("centres", fits)).alias("c")).select(
-        F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct()
+    # Close copies meet the same centres in most of their buckets, so a member's centres are gathered before pairs are made.
+    near = members.join(centres, "bucket").select("id", F.transform(F.filter("centres", fits), lambda c: c["id"]).alias("near"))
+    return near.where(F.size("near") > 0).groupBy("id").agg(
+        F.array_distinct(F.flatten(F.collect_set("near"))).alias("near")).select("id", F.explode("near").alias("c")).select(
+        F.least("id", "c").alias("a"), F.greatest("id", "c").alias("b")).distinct()
 
 
 def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
