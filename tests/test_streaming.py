@@ -107,6 +107,51 @@ def test_duplicate_alerts_and_late_files(spark, tmp_path):
     assert [(r.meter_id, r.day, r.overtaken_by) for r in late] == [(1, dt.date(2024, 1, 7), 2)]
 
 
+def _split_and_emptied(spark):
+    """Arriving parts, made up for the test: one landing in two parts, one file landing again unreadable.
+
+    The split landing is an autumn day whose repeated hour can only be placed with both parts.
+    """
+    utc = dt.timezone.utc
+    autumn = fx.export_rows(spark, [(w, 1) for w in fx.hourly(dt.date(2024, 4, 7))], meter_id=1,
+                            landed_at=dt.datetime(2024, 4, 8, 3, tzinfo=utc))
+    twice = autumn.where("row_no = 3").withColumn("row_no", F.lit(30).cast("long"))
+    first = fx.export_rows(spark, [(w, 2) for w in fx.hourly(dt.date(2024, 4, 8))], meter_id=1,
+                           landed_at=dt.datetime(2024, 4, 9, 3, tzinfo=utc))
+    again = first.withColumns({"usage": F.lit("n/a"), "landed_at": F.col("landed_at") + F.expr("interval 1 day")})
+    return [autumn.where("row_no <= 12"), autumn.where("row_no > 12").unionByName(twice), first, again]
+
+
+def test_views_follow_split_and_emptied_landings(spark, tmp_path):
+    parts = _split_and_emptied(spark)
+    src = str(tmp_path / "src")
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(src)
+    valid = rd.parse_readings(current_export_rows(spark.read.parquet(src)))
+    tracked = {}
+    for name, track in [("usage", sx.track_daily_usage), ("instants", sx.track_instants), ("days", sx.track_file_days)]:
+        tracked[name] = str(tmp_path / name)
+        track(spark, src, tracked[name], str(tmp_path / f"{name}-ckpt"), max_files_per_trigger=1)
+    want = ru.daily_usage(valid).select("meter_id", "local_date", "n_readings", "usage_kwh")
+    got = sx.daily_usage_view(spark, tracked["usage"])
+    assert _sorted(got) == _sorted(want)
+    assert [(r.local_date, r.n_readings) for r in got.collect()] == [(dt.date(2024, 4, 7), valid.count())]
+    assert sx.duplicate_alerts_view(spark, tracked["instants"]).count() == 0
+    assert sx.late_files_view(spark, tracked["days"]).count() == 0
+
+
+def test_merge_puts_split_landings_together(spark, tmp_path):
+    parts = _split_and_emptied(spark)
+    everything = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+    want = rd.parse_readings(current_export_rows(everything))
+    for order in ([0, 1, 2, 3], [3, 1, 2, 0, 1]):
+        store = str(tmp_path / "-".join(map(str, order)))
+        for i in order:
+            merge.merge_export_batch(parts[i], store, i)
+        assert _sorted(merge.merged_readings(spark, store)) == _sorted(want)
+        assert merge.merged_quarantine(spark, store).count() == rd.reject_bad_rows(current_export_rows(everything)).count()
+
+
 def test_merge_is_order_and_rerun_independent(spark, tmp_path):
     rows = _all_rows(spark, ARRIVALS).withColumn("_b", F.month("landed_at"))
     store = str(tmp_path / "store")
