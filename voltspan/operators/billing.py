@@ -161,16 +161,17 @@ STATEMENT_COLUMNS = (
 
 
 def period_statement(daily: DataFrame, periods: DataFrame, meters: DataFrame,
-                     tariffs: DataFrame, zone: str = ZONE) -> DataFrame:
+                     tariffs: DataFrame, zone: str = ZONE, calendar: bool = False) -> DataFrame:
     """Everything the billing statement shows, per valid period of a meter with a valid plan.
 
+    ``calendar`` selects how days are counted, as in :func:`period_progress`.
     Adds ``n_readings``, ``days_with_data`` and ``discount`` to
     :data:`STATEMENT_COLUMNS`.
     """
     spans = spans_from_daily(daily)
     usage = period_usage(daily, spans, periods)
     plans = meter_plans_for_join(meters, tariffs)
-    prog = _progress(period_bounds(periods, zone), spans, zone, calendar=False)
+    prog = _progress(period_bounds(periods, zone), spans, zone, calendar)
     priced = usage.join(plans, "meter_id").withColumns({
         "_usage_charge": usage_charge_of(),
         "_daily_charge": F.col("days_with_data") * F.col("daily_rate")})

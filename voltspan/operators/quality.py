@@ -107,10 +107,13 @@ def missing_hours(valid: DataFrame, zone: str = ZONE) -> DataFrame:
     inside = F.array_except(
         F.sequence(F.greatest(start, F.col("_first")), F.least(end, F.col("_last"))),
         F.col("_present"))
-    between = F.when(F.col("_next_block") > F.col("_block") + 1,
-                     F.sequence(end + 1, F.col("_next_block") * GAP_BLOCK_HOURS - 1)) \
-        .otherwise(F.array().cast("array<bigint>"))
-    gaps = blocks.select("meter_id", F.explode(F.concat(inside, between)).alias("_h"))
+    # Empty blocks are listed by number first and each is then filled with its
+    # hours, so a gap of centuries (a mistyped year) never becomes one array of hours.
+    between = (blocks.where(F.col("_next_block") > F.col("_block") + 1)
+               .select("meter_id", F.explode(F.sequence(F.col("_block") + 1, F.col("_next_block") - 1))
+                       .alias("_block"))
+               .select("meter_id", F.explode(F.sequence(start, end)).alias("_h")))
+    gaps = blocks.select("meter_id", F.explode(inside).alias("_h")).unionByName(between)
     ts_utc = F.timestamp_add("HOUR", F.col("_h"),
                              F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return gaps.select("meter_id", ts_utc.alias("ts_utc"), utc_to_wall(ts_utc, zone).alias("local_ts"))
@@ -224,20 +227,23 @@ def overtaken_files(files: DataFrame) -> DataFrame:
     a strictly earlier ``landed_at``.  A running maximum of the days landed so
     far (over the meter's files in landing order) finds the files that can
     be overtaken at all; only those are expanded to the later days up to that
-    maximum and matched on ``(meter_id, day)``.  The work is proportional to
-    how late files are, never to all pairs of a meter's files.
+    maximum and matched on meter and day.  Days are numbered by the days each
+    meter has, so one file dated centuries ahead adds one day, not the days
+    between.
     """
+    day_w = Window.partitionBy("meter_id").orderBy("day")
+    files = files.withColumn("_day_no", F.dense_rank().over(day_w))
     landed_w = (Window.partitionBy("meter_id").orderBy("landed_at")
                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     # The frame includes files landing at the same instant; the final
     # strict comparison on landed_at drops them again.
-    seen = files.withColumn("_max_day_so_far", F.max("day").over(landed_w))
-    candidates = seen.where(F.col("_max_day_so_far") > F.col("day"))
+    seen = files.withColumn("_max_day_so_far", F.max("_day_no").over(landed_w))
+    candidates = seen.where(F.col("_max_day_so_far") > F.col("_day_no"))
     later_days = candidates.select(
         "meter_id", "source_file", "day", "landed_at",
-        F.explode(F.sequence(F.date_add(F.col("day"), 1), F.col("_max_day_so_far")))
+        F.explode(F.sequence(F.col("_day_no") + 1, F.col("_max_day_so_far")))
         .alias("_later_day"))
-    others = files.select("meter_id", F.col("day").alias("_later_day"),
+    others = files.select("meter_id", F.col("_day_no").alias("_later_day"),
                           F.col("landed_at").alias("_other_landed"))
     return (later_days.join(others, ["meter_id", "_later_day"])
             .where(F.col("_other_landed") < F.col("landed_at"))

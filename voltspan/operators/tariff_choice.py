@@ -15,8 +15,29 @@ from voltspan import ZONE
 from voltspan.operators.billing import (_progress, period_bounds, period_usage, projections,
                                         spans_from_daily)
 from voltspan.operators.joins import PLAN_BROADCAST_ROWS, broadcast_if_small
-from voltspan.operators.pricing import tariff_rates, valid_tariffs
-from voltspan.schemas import BANDS, PERIOD_KEY
+from voltspan.operators.pricing import meter_plans_for_join, tariff_rates, valid_tariffs
+from voltspan.schemas import BANDS, KWH, PERIOD_KEY
+
+
+def price_under_every_plan(usage: DataFrame, key: list[str], tariffs: DataFrame) -> DataFrame:
+    """Each row of ``usage`` once per valid plan, with the exact ``_usage_charge`` it would give.
+
+    ``usage`` has one row per ``key`` with ``days_with_data``, ``usage_kwh``
+    and the kWh of each band; the plan's daily rate and discount are added.
+    """
+    per_band = usage.select(
+        *key, "days_with_data", "usage_kwh",
+        F.explode(F.array(*[F.struct(F.lit(b).alias("band"), F.col(f"{b}_kwh").alias("kwh"))
+                            for b in BANDS])).alias("_b")
+    ).select(*key, "days_with_data", "usage_kwh", "_b.band", "_b.kwh")
+    rates = broadcast_if_small(tariff_rates(tariffs), PLAN_BROADCAST_ROWS)
+    return (per_band.join(rates, "band")
+            .groupBy(*key, "plan_id")
+            .agg(F.sum(F.col("rate") * F.col("kwh")).alias("_usage_charge"),
+                 F.first("days_with_data").alias("days_with_data"),
+                 F.first("usage_kwh").alias("usage_kwh"),
+                 F.first("daily_rate").alias("daily_rate"),
+                 F.first("discount").alias("discount")))
 
 
 def compare_tariffs(daily: DataFrame, periods: DataFrame, tariffs: DataFrame,
@@ -30,19 +51,7 @@ def compare_tariffs(daily: DataFrame, periods: DataFrame, tariffs: DataFrame,
     usage = period_usage(daily, spans, periods)
     prog = _progress(period_bounds(periods, zone), spans, zone, calendar=False) \
         .select(*PERIOD_KEY, "days_remaining")
-    per_band = usage.select(
-        *PERIOD_KEY, "days_with_data", "usage_kwh",
-        F.explode(F.array(*[F.struct(F.lit(b).alias("band"), F.col(f"{b}_kwh").alias("kwh"))
-                            for b in BANDS])).alias("_b")
-    ).select(*PERIOD_KEY, "days_with_data", "usage_kwh", "_b.band", "_b.kwh")
-    rates = broadcast_if_small(tariff_rates(tariffs), PLAN_BROADCAST_ROWS)
-    priced = (per_band.join(rates, "band")
-              .groupBy(*PERIOD_KEY, "plan_id")
-              .agg(F.sum(F.col("rate") * F.col("kwh")).alias("_usage_charge"),
-                   F.first("days_with_data").alias("days_with_data"),
-                   F.first("usage_kwh").alias("usage_kwh"),
-                   F.first("daily_rate").alias("daily_rate"),
-                   F.first("discount").alias("discount")))
+    priced = price_under_every_plan(usage, PERIOD_KEY, tariffs)
     daily_charge = F.col("days_with_data") * F.col("daily_rate")
     total = F.col("_usage_charge") + daily_charge
     with_prog = priced.join(prog, PERIOD_KEY)
@@ -94,3 +103,34 @@ def rank_plans(compared: DataFrame, period_prefix: str = "YR") -> DataFrame:
     return annual.select(*PERIOD_KEY, "plan_id", "estimated_bill",
                          F.when(F.col("estimated_bill").isNotNull(), F.rank().over(period_w))
                          .cast("int").alias("plan_rank"))
+
+
+def tariff_change_savings(daily: DataFrame, meters: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Each month's bill on the meter's plan against every valid plan, with sums over a rolling year.
+
+    The rolling year is the 12 calendar months that end with the row's month;
+    months without readings add nothing.  The windows hold one meter's months.
+    """
+    current = meter_plans_for_join(meters, tariffs).select(
+        "meter_id", F.col("plan_id").alias("current_plan"))
+    key = ["meter_id", "year", "month"]
+    months = (daily.groupBy("meter_id", F.year("local_date").alias("year"),
+                            F.month("local_date").alias("month"))
+              .agg(F.count(F.lit(1)).alias("days_with_data"),
+                   *[F.sum(c).cast(KWH).alias(c) for c in ["usage_kwh"] + [f"{b}_kwh" for b in BANDS]]))
+    charge = F.col("_usage_charge") + F.col("days_with_data") * F.col("daily_rate")
+    bills = (price_under_every_plan(months, key, tariffs).join(current, "meter_id")
+             .withColumn("plan_bill", charge.cast("double") * (1 - F.col("discount").cast("double"))))
+    is_current = F.col("plan_id") == F.col("current_plan")
+    bills = bills.withColumn("current_bill", F.max(F.when(is_current, F.col("plan_bill")))
+                             .over(Window.partitionBy(*key)))
+    year_w = (Window.partitionBy("meter_id", "plan_id")
+              .orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-11, 0))
+    rolling = bills.withColumns({
+        "rolling_months": F.count(F.lit(1)).over(year_w).cast("int"),
+        "rolling_current_bill": F.sum("current_bill").over(year_w),
+        "rolling_plan_bill": F.sum("plan_bill").over(year_w)})
+    return rolling.select(
+        *key, "plan_id", "current_plan", "current_bill", "plan_bill", "rolling_months",
+        "rolling_current_bill", "rolling_plan_bill",
+        (F.col("rolling_current_bill") - F.col("rolling_plan_bill")).alias("rolling_saving"))

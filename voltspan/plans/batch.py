@@ -48,21 +48,17 @@ def land_classified_rows(spark: SparkSession, raw: DataFrame, out_dir: str,
     return readings, quarantine
 
 
-def exports_to_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       zone: str = ZONE) -> DataFrame:
-    """Exports to reports: parse, quarantine, price, check gaps and duplicates, roll up, write.
+def report_on_exports(spark: SparkSession, raw: DataFrame, meters: DataFrame, tariffs: DataFrame,
+                      out: str, zone: str = ZONE) -> None:
+    """Parse export rows, quarantine, price, check gaps and duplicates, roll up and write.
 
-    Writes under ``out_dir``: ``export_rows`` (classified rows),
-    ``quarantine``, ``tariff_checks``, ``unpriced_meters``, ``missing_hours``,
+    Writes under ``out``: ``export_rows`` (classified rows), ``quarantine``,
+    ``tariff_checks``, ``unpriced_meters``, ``missing_hours``,
     ``duplicate_readings``, ``daily_totals`` and ``monthly_report`` as
     Parquet, plus the CSV reports ``hourly``, ``daily`` and ``monthly``.
-    Returns the daily totals read back from the written table.
+    Earlier output there is replaced.
     """
-    out = (out_dir or scratch_path(spark, "exports-to-reports")).rstrip("/")
-    meters = read_table(spark, data_dir, "meters")
-    tariffs = read_table(spark, data_dir, "tariff_plans")
-    valid, quarantine = land_classified_rows(
-        spark, read_table(spark, data_dir, "usage_exports"), out, zone)
+    valid, quarantine = land_classified_rows(spark, raw, out, zone)
     _parquet(quarantine, f"{out}/quarantine")
     _parquet(pr.validate_tariffs(tariffs), f"{out}/tariff_checks")
     _parquet(pr.unpriced_meters(meters, tariffs), f"{out}/unpriced_meters")
@@ -70,16 +66,49 @@ def exports_to_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
     _parquet(qa.duplicate_readings(valid), f"{out}/duplicate_readings")
     priced = materialize(spark, ru.priced_days(ru.daily_usage(valid), meters, tariffs),
                          "priced-meter-days")
-    daily = ru.daily_totals(priced)
-    _parquet(daily, f"{out}/daily_totals")
-    report = ru.monthly_report(ru.monthly_totals(priced))
-    _parquet(report, f"{out}/monthly_report")
+    _parquet(ru.daily_totals(priced), f"{out}/daily_totals")
+    _parquet(ru.monthly_report(ru.monthly_totals(priced)), f"{out}/monthly_report")
     hourly = reports.priced_hourly_spine(valid, meters, tariffs, zone)
     reports.write_reports(spark, hourly, spark.read.parquet(f"{out}/daily_totals"),
                           spark.read.parquet(f"{out}/monthly_report"), f"{out}/reports")
+
+
+def exports_to_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       zone: str = ZONE) -> DataFrame:
+    """:func:`report_on_exports` over the ``usage_exports`` table; returns the written daily totals."""
+    out = (out_dir or scratch_path(spark, "exports-to-reports")).rstrip("/")
+    report_on_exports(spark, read_table(spark, data_dir, "usage_exports"),
+                      read_table(spark, data_dir, "meters"),
+                      read_table(spark, data_dir, "tariff_plans"), out, zone)
     return spark.read.parquet(f"{out}/daily_totals")
 
 
+def csv_folder_to_reports(spark: SparkSession, export_root: str, meters: DataFrame,
+                          tariffs: DataFrame, out_dir: str | None = None, names: str = "*.csv",
+                          zone: str = ZONE) -> DataFrame:
+    """:func:`report_on_exports` over a folder of downloaded CSV files; returns the monthly report."""
+    out = (out_dir or scratch_path(spark, "folder-to-reports")).rstrip("/")
+    report_on_exports(spark, ex.read_export_folder(spark, export_root, names), meters, tariffs, out, zone)
+    return spark.read.parquet(f"{out}/monthly_report")
+
+
+def meter_lifecycle_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             zone: str = ZONE) -> DataFrame:
+    """How many of each meter's days in service have data.
+
+    Writes the days without any to ``missing_days`` under ``out_dir``, as date
+    ranges to fetch.
+    """
+    out = (out_dir or scratch_path(spark, "lifecycle-coverage")).rstrip("/")
+    manifest = ls.export_manifest(read_table(spark, data_dir, "download_listing"))
+    current = ex.current_export_rows(read_table(spark, data_dir, "usage_exports"))
+    valid = rd.valid_readings(rd.classified_rows(current, zone))
+    held = materialize(spark, dl.held_days(manifest, valid), "held-days")
+    spans = dl.service_spans(read_table(spark, data_dir, "meters"), held)
+    _parquet(dl.missing_day_ranges(spans, held), f"{out}/missing_days")
+    return dl.lifecycle_coverage(spans, held)
+
+
 BILLING_REPORT_COLUMNS = ["meter_id", "period_id", "first_day", "last_day", "plan_id",
                           "days_in_period", "days_complete", "days_remaining", "usage_kwh",
                           "total_charge", "avg_daily_charge", "projected_charge",

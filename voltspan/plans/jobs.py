@@ -3,7 +3,9 @@
 Each function takes a session and the folder holding the input tables
 (``usage_exports``, ``meters``, ``tariff_plans``, ``billing_periods``,
 ``download_listing``, ``portal_days``, ``events``, one Parquet table each)
-and returns the job's result as a lazy DataFrame over the whole input.
+and returns the job's result over the whole input.  Jobs that need an
+intermediate table more than once write it under the shared work folder when
+they are called, so the exports are parsed once; the rest is lazy.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltspan import ZONE
+from voltspan.operators import bill_checks as bc
 from voltspan.operators import billing as bl
 from voltspan.operators import downloads as dl
 from voltspan.operators import pricing as pr
@@ -45,6 +48,13 @@ def valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return rd.valid_readings(classified(spark, data_dir))
 
 
+def valid_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid readings, written once for jobs that read them several times."""
+    readings = valid(spark, data_dir).select("meter_id", "source_file", "row_no", "ts_utc",
+                                             "local_ts", "usage_kwh")
+    return materialize(spark, readings, "readings")
+
+
 def daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return ru.daily_usage(valid(spark, data_dir))
 
@@ -79,9 +89,9 @@ def daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(spark, daily(spark, data_dir), "meter-days")
 
 
-def statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement(spark: SparkSession, data_dir: str, calendar: bool = False) -> DataFrame:
     return bl.period_statement(daily_table(spark, data_dir), periods(spark, data_dir),
-                               meters(spark, data_dir), tariffs(spark, data_dir), ZONE)
+                               meters(spark, data_dir), tariffs(spark, data_dir), ZONE, calendar)
 
 
 def compared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +129,7 @@ def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rd.reject_bad_rows(current_rows(spark, data_dir), ZONE)
+    return materialize(spark, rd.reject_bad_rows(current_rows(spark, data_dir), ZONE), "quarantine")
 
 
 def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +143,7 @@ def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rd.order_readings(valid(spark, data_dir)).select(
+    return rd.order_readings(valid_table(spark, data_dir)).select(
         "meter_id", "ts_utc", "local_ts", "source_file", "row_no", "usage_kwh")
 
 
@@ -191,7 +201,7 @@ def hour_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_to_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qa.align_to_spine(valid(spark, data_dir), ZONE)
+    return qa.align_to_spine(valid_table(spark, data_dir), ZONE)
 
 
 def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +233,8 @@ def meter_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qa.period_quality(qa.day_quality(valid(spark, data_dir)), periods(spark, data_dir), ZONE)
+    days = materialize(spark, qa.day_quality(valid(spark, data_dir)), "day-quality")
+    return qa.period_quality(days, periods(spark, data_dir), ZONE)
 
 
 def band_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,7 +287,7 @@ def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bl.period_readings(valid(spark, data_dir), periods(spark, data_dir))
+    return bl.period_readings(valid_table(spark, data_dir), periods(spark, data_dir))
 
 
 def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,6 +323,29 @@ def account_period_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     return bl.account_period_bills(statement(spark, data_dir), meters(spark, data_dir))
 
 
+def bill_statement_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bl.bill_statement(statement(spark, data_dir, calendar=True))
+
+
+def bill_projection_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    days = daily_table(spark, data_dir)
+    m, t = meters(spark, data_dir), tariffs(spark, data_dir)
+    bills = bl.period_statement(days, periods(spark, data_dir), m, t, ZONE)
+    return bc.bill_projection_accuracy(bills, days, m, t)
+
+
+def duplicate_billing_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    repeated = materialize(spark, bc.repeated_usage_days(valid(spark, data_dir)), "repeated-usage")
+    return bc.duplicate_billing_refunds(repeated, periods(spark, data_dir), meters(spark, data_dir),
+                                        tariffs(spark, data_dir))
+
+
+def free_power_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+    hourly = materialize(spark, bc.usage_by_hour_of_day(valid(spark, data_dir)), "usage-by-hour")
+    return bc.free_power_offer(hourly, periods(spark, data_dir), meters(spark, data_dir),
+                               tariffs(spark, data_dir))
+
+
 # -- tariff comparison -----------------------------------------------------
 
 def compare_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,6 +366,11 @@ def annual_plan_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return tc.rank_plans(compared(spark, data_dir), "YR")
 
 
+def tariff_change_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tc.tariff_change_savings(daily(spark, data_dir), meters(spark, data_dir),
+                                    tariffs(spark, data_dir))
+
+
 # -- download planning -----------------------------------------------------
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,9 +412,9 @@ def events_monthly_bill(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     from voltspan.plans import reports
     from voltspan.session import scratch_path
-    v = valid(spark, data_dir)
+    v = valid_table(spark, data_dir)
     m, t = meters(spark, data_dir), tariffs(spark, data_dir)
-    priced = ru.priced_days(ru.daily_usage(v), m, t)
+    priced = materialize(spark, ru.priced_days(ru.daily_usage(v), m, t), "priced-meter-days")
     hourly = reports.priced_hourly_spine(v, m, t, ZONE)
     return reports.write_reports(spark, hourly, ru.daily_totals(priced),
                                  ru.monthly_report(ru.monthly_totals(priced)),
@@ -395,3 +434,8 @@ def billing_period_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def download_planning(spark: SparkSession, data_dir: str) -> DataFrame:
     from voltspan.plans import batch
     return batch.download_planning(spark, data_dir, AS_OF, LOOKBACK_DAYS)
+
+
+def meter_lifecycle_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    from voltspan.plans import batch
+    return batch.meter_lifecycle_coverage(spark, data_dir)

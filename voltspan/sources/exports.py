@@ -19,6 +19,9 @@ from voltspan.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA
 # The header every export file carries.
 EXPORT_HEADER = ["date", "usage"]
 
+# One record of a CSV file: a quoted field may hold line breaks.
+CSV_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|")++'
+
 
 def check_export_layout(raw: DataFrame) -> DataFrame:
     """Fail fast when the rows do not carry the export's ``date`` and ``usage`` text."""
@@ -72,15 +75,16 @@ def append_exports(*batches: DataFrame) -> DataFrame:
 def rows_of_whole_files(files: DataFrame) -> DataFrame:
     """Export rows from whole CSV files: ``value`` (file text), ``_path`` and ``landed_at``.
 
-    ``row_no`` is the line's position in its file (1 for the first data
-    row), so it never depends on how files are split into tasks.  The header
-    must be ``date,usage``; any other layout fails the job.  Account and meter
-    come from the ``account_id=<a>/meter_id=<m>/`` folders of the path.
+    ``row_no`` is the record's position in its file (1 for the first data
+    row; blank lines are no records), so it never depends on how files are
+    split into tasks.  The header must be ``date,usage``; any other layout
+    fails the job.  Account and meter come from the
+    ``account_id=<a>/meter_id=<m>/`` folders of the path.
     """
     path = F.url_decode(F.col("_path"))
-    folder = r"account_id=(\d+)/meter_id=(\d+)/([^/]+)\z"
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    header = F.element_at(lines, 1)
+    folder = r"account_id=([^/]+)/meter_id=(\d+)/([^/]+)\z"
+    lines = F.regexp_extract_all("value", F.lit(CSV_RECORD), F.lit(0))
+    header = F.get(lines, F.lit(0))
     checked = files.select(
         F.regexp_extract(path, folder, 1).try_cast("bigint").alias("account_id"),
         F.regexp_extract(path, folder, 2).try_cast("bigint").alias("meter_id"),
@@ -91,20 +95,21 @@ def rows_of_whole_files(files: DataFrame) -> DataFrame:
         .alias("lines"))
     rows = checked.select("account_id", "meter_id", "source_file", "landed_at",
                           F.posexplode("lines").alias("row_no", "line")).where("row_no > 0")
-    parsed = rows.withColumn("_csv", F.from_csv("line", "date STRING, usage STRING"))
+    parsed = rows.withColumn("_csv", F.from_csv(
+        "line", "date STRING, usage STRING", {"escape": '"', "multiLine": "true"}))
     return parsed.select("account_id", "meter_id", "source_file", "row_no",
                          F.col("_csv.date").alias("date"), F.col("_csv.usage").alias("usage"),
                          "landed_at")
 
 
-def read_export_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Read export CSVs laid out as ``account_id=<a>/meter_id=<m>/<name>.csv``.
+def read_export_folder(spark: SparkSession, root: str, names: str = "*.csv") -> DataFrame:
+    """Read export CSVs laid out as ``account_id=<a>/meter_id=<m>/<name>``, for names like ``names``.
 
     Each file is read whole (see :func:`rows_of_whole_files`); ``landed_at``
     is the file's modification time.
     """
     files = (spark.read.option("recursiveFileLookup", "true")
-             .text(root, wholetext=True, pathGlobFilter="*.csv")
+             .text(root, wholetext=True, pathGlobFilter=names)
              .select("value",
                      F.col("_metadata.file_path").alias("_path"),
                      F.col("_metadata.file_modification_time").alias("landed_at")))
