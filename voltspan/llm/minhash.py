@@ -11,7 +11,9 @@ search.  In each bucket every member is compared with a few centres, not with
 every other member, so the number of pairs grows with the rows of the buckets.
 Candidate pairs are confirmed on full shingle sets.  Buckets whose members are
 then still in different components are given new centres until a round finds no
-further link.
+further link.  This joins large groups at little cost.  What buckets hold of
+different components after that is compared in full, block against block, so
+no two documents of a bucket stay apart untested.
 
 Defined results: a null text or a text without words has an empty set, links
 with nothing and stays alone; fewer than five words count as one shingle; of
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 
 from voltspan.llm.components import join_components
 from voltspan.llm.key_set import KeySet, key_set
+from voltspan.llm.shared_lists import SharedLists, shared_lists
 from voltspan.llm.words import (WHITE_SPACE, Words, byte_codes, chain, distinct_sorted, list_column,
                                 mix, shingles, word_slices)
 from voltspan.session import materialize
@@ -35,6 +38,8 @@ from voltspan.session import materialize
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS, ROWS = 48, 6
+#: Members of a bucket that are compared with as many others at a time.
+BLOCK = 512
 
 
 def signatures(sets: Words, bins: int) -> np.ndarray:
@@ -130,6 +135,81 @@ def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+def count_common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``left`` shares with each set of ``right``."""
+    a, b = np.concatenate(left), np.concatenate(right)
+    values = np.intersect1d(a, b)
+    found = np.zeros((len(left), len(right)), np.int64)
+    if not len(values):
+        return found
+
+    def cells(flat, sets):
+        at = np.minimum(np.searchsorted(values, flat), len(values) - 1)
+        held = values[at] == flat
+        row, at = np.repeat(np.arange(len(sets)), [len(x) for x in sets])[held], at[held]
+        order = np.argsort(at, kind="stable")
+        return row[order], at[order]
+
+    sides = [(len(sets), *cells(flat, sets)) for flat, sets in ((a, left), (b, right))]
+    width = max(1024, (1 << 22) // (len(left) + len(right)))
+    for lo in range(0, len(values), width):
+        dense = []
+        for n, row, at in sides:
+            i, j = np.searchsorted(at, [lo, lo + width])
+            dense.append(np.zeros((n, min(width, len(values) - lo)), np.float32))
+            dense[-1][row[i:j], at[i:j] - lo] = 1
+        found += (dense[0] @ dense[1].T).astype(np.int64)
+    return found
+
+
+def _links_between(left, right, sets: SharedLists):
+    """Similar pairs of different components; both sides are ids with their components."""
+    (a, a_of), (b, b_of) = left, right
+    names, counts = np.unique(b_of, return_counts=True)
+    main = names[counts.argmax()]  # members of the largest component need not meet each other
+    for mine, theirs in ((a_of != main, np.ones(len(b), bool)), (a_of == main, b_of != main)):
+        if not mine.any() or not theirs.any():
+            continue
+        x, y = ([sets.get(i) for i in ids.tolist()] for ids in (a[mine], b[theirs]))
+        common = count_common(x, y)
+        total = np.add.outer([len(s) for s in x], [len(s) for s in y])
+        i, j = np.nonzero((100 * common >= SIMILARITY_PERCENT * (total - common))
+                          & (a_of[mine][:, None] != b_of[theirs]))
+        yield a[mine][i], b[theirs][j]
+
+
+def remaining_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """All similar pairs that share a bucket and are in different components.
+
+    ``members`` has bucket, id and component.  Buckets of two are left out: their pair was a member and its centre.
+    """
+    spark = members.sparkSession
+    mixed = members.groupBy("bucket").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("size")).where(
+        "lo < hi and size > 2").select("bucket", F.ceil(F.col("size") / BLOCK).alias("parts"))
+    parts = materialize(spark, members.join(mixed, "bucket").groupBy(
+        "bucket", "parts", F.pmod(F.xxhash64("id"), "parts").alias("part")).agg(
+        F.sort_array(F.collect_list(F.struct("id", "component"))).alias("held")), "bucket-parts")
+    alone = parts.where("parts = 1").select("held").distinct().select("held", F.col("held").alias("other"))
+    several = parts.where("parts > 1")
+    other = several.select("bucket", F.col("part").alias("to"), F.col("held").alias("other"))
+    blocks = alone.unionByName(several.join(other, "bucket").where("part <= to").select("held", "other"))
+    used = parts.select(F.explode("held.id").alias("id")).distinct()
+    lists = shared_lists(sets.join(used, "id", "left_semi").select("id", "shingles"))
+
+    def run(batches):
+        known = lists.open()
+        for batch in batches:
+            for row in range(batch.num_rows):
+                sides = [[side[row].values.field(k).to_numpy() for k in (0, 1)] for side in batch.columns]
+                for a, b in _links_between(*sides, known):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    # Few bytes, much work: a given number of partitions is not merged into fewer.
+    return blocks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("held", "other")).mapInArrow(
+        run, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document."""
     spark = docs.sparkSession
@@ -157,10 +237,12 @@ def near_duplicates(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> Da
         labels = materialize(spark, join_components(labels, found), "labels")
         tried = pairs if tried is None else tried.unionByName(pairs)
         turn += 1
+    labels = materialize(spark, join_components(labels, materialize(
+        spark, remaining_links(members, sets), "links")), "labels")
     classes = classes.join(labels, "id", "left").select(*whole, F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return sketches.drop("buckets").join(classes, whole, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
-__all__ = ["near_duplicates", "sketch", "signatures", "star_pairs", "confirm"]
+__all__ = ["near_duplicates", "sketch", "signatures", "star_pairs", "confirm", "remaining_links"]
