@@ -6,6 +6,8 @@ Each function takes a session and the folder that holds ``documents``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,11 @@ from voltspan.llm.language_model import BigramModel, is_held_out
 from voltspan.llm.line_dedup import LineIndex
 from voltspan.llm.minhash import near_duplicates
 from voltspan.llm.mixing import mix_sources
+from voltspan.llm.packing import pack_documents
 from voltspan.llm.passages import repeated_passages
 from voltspan.llm.pseudonyms import pseudonymize
 from voltspan.llm.secrets import secret_spans
+from voltspan.llm.whitening import whiten
 
 #: The key of the pseudonyms in reports.  Set your own for texts that leave your hands.
 PSEUDONYM_KEY = "report"
@@ -93,3 +97,15 @@ def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four directions in which embeddings vary most."""
+    return whiten(_table(spark, folder, "embeddings"))
+
+
+def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the token sequences; ``TOKENIZER_DIR`` names the tokenizers' folder."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(_table(spark, folder, "documents"), tokenizer).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
