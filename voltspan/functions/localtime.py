@@ -52,6 +52,17 @@ def plus_hours(ts: Column, hours) -> Column:
     return F.timestamp_add("HOUR", amount, ts)
 
 
+def hour_number(ts: Column, up: bool = False) -> Column:
+    """Whole hours from the epoch to a UTC ``timestamp_ntz``, rounded down, or up on request."""
+    seconds = F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    return F.floor((seconds + (3599 if up else 0)) / 3600)
+
+
+def hour_instant(number: Column) -> Column:
+    """The UTC instant of a number of hours since the epoch."""
+    return plus_hours(F.lit(_EPOCH).cast("timestamp_ntz"), number)
+
+
 # Local dates covered by the zone calendar; readings outside fall back to
 # converting every row.
 CALENDAR_FIRST_YEAR = 1900

@@ -6,7 +6,7 @@ WITH per_meter AS (
     FROM classified GROUP BY meter_id
 ),
 spine AS (
-    SELECT meter_id, unnest(generate_series(min(ts_utc), max(ts_utc), INTERVAL 1 HOUR)) AS ts_utc
+    SELECT meter_id, unnest(generate_series(date_trunc('hour', min(ts_utc) + INTERVAL 3599 SECOND), max(ts_utc), INTERVAL 1 HOUR)) AS ts_utc
     FROM valid GROUP BY meter_id
 ),
 spine_counts AS (

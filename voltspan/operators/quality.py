@@ -1,7 +1,8 @@
 """Data-quality checks on the hourly series: spine, gaps, duplicates, odd days and files.
 
-A meter's spine is every elapsed UTC hour from its first to its last valid
-reading.  Gaps and duplicates are found by equi-joins and aggregations keyed
+A meter's spine is every whole UTC hour from its first to its last valid
+reading.  A reading off the whole hour, as from a mistyped year when the zone was
+half an hour off, can begin or end a spine but lies on none of its hours.  Gaps and duplicates are found by equi-joins and aggregations keyed
 by ``(meter_id, ts_utc)`` or ``(meter_id, local_date)``, never by a window
 over a whole meter, so one meter with a very long series cannot overload a
 task.
@@ -13,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltspan import ZONE
-from voltspan.functions.localtime import (epoch_micros_ntz, local_day_start_utc, plus_hours,
-                                           utc_to_wall)
+from voltspan.functions.localtime import (epoch_micros_ntz, hour_instant, hour_number,
+                                           local_day_start_utc, utc_to_wall)
 
 # Spine hours generated per block (one week); blocks are spread over tasks
 # before the hours are generated, so a long span is built in parallel.
@@ -38,28 +39,23 @@ def hour_spine(valid: DataFrame, zone: str = ZONE, held: DataFrame | None = None
     ``held`` may pass the :func:`instants` table when the caller has it; the
     bounds are then taken from it instead of another pass over the readings.
     """
-    spans = meter_spans(held if held is not None else valid).withColumn(
-        "_hours", F.timestamp_diff("HOUR", F.col("first_ts"), F.col("last_ts")) + 1)
-    blocks = spans.select("meter_id", "first_ts", "_hours",
-                          F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                               F.floor((F.col("_hours") - 1) / SPINE_BLOCK_HOURS)))
-                          .alias("_block"))
-    lo = F.col("_block") * SPINE_BLOCK_HOURS
-    hi = F.least(lo + (SPINE_BLOCK_HOURS - 1), F.col("_hours") - 1)
+    spans = meter_spans(held if held is not None else valid).select(
+        "meter_id", hour_number(F.col("first_ts"), up=True).alias("_first"),
+        hour_number(F.col("last_ts")).alias("_last")).where("_first <= _last")
+    blocks = spans.select("meter_id", "_last", F.explode(
+        F.sequence("_first", "_last", F.lit(SPINE_BLOCK_HOURS).cast("bigint"))).alias("_lo"))
     # The zone's offset at both ends of a block: when they agree, the whole
     # week has that offset (clock changes are months apart) and local time
     # is plain arithmetic; only blocks holding a change convert every hour.
-    start, end = plus_hours(F.col("first_ts"), lo), plus_hours(F.col("first_ts"), hi)
-
-    def offset_at(ts):
-        return F.timestamp_diff("SECOND", ts, utc_to_wall(ts, zone))
-
-    blocks = (blocks.repartition("meter_id", "_block")
-              .withColumns({"_lo": lo, "_hi": hi, "_off_lo": offset_at(start),
-                            "_off_hi": offset_at(end)}))
-    hours = blocks.select("meter_id", "first_ts", "_off_lo", "_off_hi",
-                          F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("_k"))
-    ts_utc = plus_hours(F.col("first_ts"), F.col("_k"))
+    def offset_at(hour):
+        return F.timestamp_diff("SECOND", hour_instant(hour), utc_to_wall(hour_instant(hour), zone))
+
+    hi = F.least(F.col("_lo") + (SPINE_BLOCK_HOURS - 1), F.col("_last"))
+    blocks = (blocks.repartition("meter_id", "_lo").withColumn("_hi", hi)
+              .withColumns({"_off_lo": offset_at(F.col("_lo")), "_off_hi": offset_at(F.col("_hi"))}))
+    hours = blocks.select("meter_id", "_off_lo", "_off_hi",
+                          F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("_h"))
+    ts_utc = hour_instant(F.col("_h"))
     steady = F.col("_off_lo") == F.col("_off_hi")
     local_ts = F.when(steady, F.timestamp_add("SECOND", F.col("_off_lo"), ts_utc)) \
         .otherwise(utc_to_wall(ts_utc, zone))
@@ -83,39 +79,31 @@ def missing_hours(valid: DataFrame, zone: str = ZONE) -> DataFrame:
 
     No spine is built.  Readings are grouped by meter and 24-hour block of
     the UTC grid, keeping the set of hours present (at most 24 per block,
-    combined map-side).  The missing hours are those absent inside each
-    present block, within the meter's first and last reading, plus every
-    hour of the empty blocks between one present block and the next.  The
-    second step orders a meter's blocks, one row per day at most, so its
-    size follows the calendar span, not the number of readings.
+    combined map-side).  Each present block then stands for itself and the
+    empty ones up to the next, and the hours of each block that are not
+    present are missing.  Ordering a meter's blocks takes one row per day at
+    most, so its size follows the calendar span, not the number of readings.
     """
-    hour_no = F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                               F.col("ts_utc"))
-    blocks = (valid.select("meter_id", hour_no.alias("_h"))
-              .groupBy("meter_id", F.floor(F.col("_h") / GAP_BLOCK_HOURS).alias("_block"))
-              .agg(F.collect_set("_h").alias("_present"), F.min("_h").alias("_lo"),
-                   F.max("_h").alias("_hi")))
+    down, up = hour_number(F.col("ts_utc")), hour_number(F.col("ts_utc"), up=True)
+    blocks = (valid.select("meter_id", down.alias("_down"), up.alias("_up"))
+              .groupBy("meter_id", F.floor(F.col("_down") / GAP_BLOCK_HOURS).alias("_block"))
+              .agg(F.collect_set(F.when(F.col("_down") == F.col("_up"), F.col("_down"))).alias("_present"),
+                   F.min("_up").alias("_lo"), F.max("_down").alias("_hi")))
     meter_w = Window.partitionBy("meter_id")
-    ordered = meter_w.orderBy("_block")
     blocks = blocks.withColumns({
         "_first": F.min("_lo").over(meter_w),
         "_last": F.max("_hi").over(meter_w),
-        "_next_block": F.lead("_block").over(ordered),
+        "_next_block": F.lead("_block").over(meter_w.orderBy("_block")),
     })
-    start = F.col("_block") * GAP_BLOCK_HOURS
-    end = start + (GAP_BLOCK_HOURS - 1)
-    inside = F.array_except(
-        F.sequence(F.greatest(start, F.col("_first")), F.least(end, F.col("_last"))),
-        F.col("_present"))
-    # Empty blocks are listed by number first and each is then filled with its
-    # hours, so a gap of centuries (a mistyped year) never becomes one array of hours.
-    between = (blocks.where(F.col("_next_block") > F.col("_block") + 1)
-               .select("meter_id", F.explode(F.sequence(F.col("_block") + 1, F.col("_next_block") - 1))
-                       .alias("_block"))
-               .select("meter_id", F.explode(F.sequence(start, end)).alias("_h")))
-    gaps = blocks.select("meter_id", F.explode(inside).alias("_h")).unionByName(between)
-    ts_utc = F.timestamp_add("HOUR", F.col("_h"),
-                             F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    # Blocks are listed by number first and each is then filled with its hours,
+    # so a gap of centuries (a mistyped year) never becomes one array of hours.
+    blocks = blocks.withColumn("_empty", F.explode(
+        F.sequence("_block", F.coalesce(F.col("_next_block") - 1, F.col("_block")))))
+    start = F.greatest(F.col("_empty") * GAP_BLOCK_HOURS, F.col("_first"))
+    end = F.least(F.col("_empty") * GAP_BLOCK_HOURS + (GAP_BLOCK_HOURS - 1), F.col("_last"))
+    missing = F.when(start <= end, F.array_except(F.sequence(start, end), F.col("_present")))
+    gaps = blocks.select("meter_id", F.explode(missing).alias("_h"))
+    ts_utc = hour_instant(F.col("_h"))
     return gaps.select("meter_id", ts_utc.alias("ts_utc"), utc_to_wall(ts_utc, zone).alias("local_ts"))
 
 
@@ -189,6 +177,7 @@ def meter_quality_summary(classified: DataFrame) -> DataFrame:
     valid = F.col("valid")
     n = F.col("n")
     zero = F.lit(0).cast("bigint")
+    whole_hour = hour_number(F.col("ts_utc")) == hour_number(F.col("ts_utc"), up=True)
     # One chain (instant, then day, then meter) and no join, so the
     # readings are parsed once.
     days = (base.groupBy("meter_id", "local_date")
@@ -197,7 +186,7 @@ def meter_quality_summary(classified: DataFrame) -> DataFrame:
                  F.sum(F.when(~valid, n).otherwise(zero)).alias("rejected_rows"),
                  F.min(F.when(valid, F.col("ts_utc"))).alias("first_ts_utc"),
                  F.max(F.when(valid, F.col("ts_utc"))).alias("last_ts_utc"),
-                 F.count_if(valid).alias("instants"),
+                 F.count_if(valid & whole_hour).alias("instants"),
                  F.sum(F.when(valid & (n > 1), n).otherwise(zero)).alias("duplicate_rows")))
     meters = (days.groupBy("meter_id")
               .agg(F.sum("export_rows").alias("export_rows"),
@@ -209,7 +198,7 @@ def meter_quality_summary(classified: DataFrame) -> DataFrame:
                    F.sum("duplicate_rows").alias("duplicate_rows"),
                    F.count_if((F.col("valid_readings") > 0) & (F.col("valid_readings") != 24))
                    .alias("irregular_days")))
-    spine = F.coalesce(F.timestamp_diff("HOUR", F.col("first_ts_utc"), F.col("last_ts_utc")) + 1,
+    spine = F.coalesce(hour_number(F.col("last_ts_utc")) - hour_number(F.col("first_ts_utc"), up=True) + 1,
                        F.lit(0).cast("bigint"))
     return meters.select("meter_id", "export_rows", "valid_readings", "rejected_rows",
                          spine.alias("spine_hours"),

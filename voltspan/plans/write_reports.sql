@@ -1,5 +1,5 @@
 WITH spine AS (
-    SELECT v.meter_id, unnest(generate_series(min(v.ts_utc), max(v.ts_utc), INTERVAL 1 HOUR)) AS ts_utc
+    SELECT v.meter_id, unnest(generate_series(date_trunc('hour', min(v.ts_utc) + INTERVAL 3599 SECOND), max(v.ts_utc), INTERVAL 1 HOUR)) AS ts_utc
     FROM valid v JOIN meters m ON m.meter_id = v.meter_id JOIN rates r ON r.plan_id = m.plan_id
     GROUP BY v.meter_id
 )
