@@ -16,6 +16,8 @@ from voltspan import ZONE
 from voltspan.operators import bill_checks as bc
 from voltspan.operators import billing as bl
 from voltspan.operators import downloads as dl
+from voltspan.operators import gap_estimates as ge
+from voltspan.operators import landing_status as lst
 from voltspan.operators import pricing as pr
 from voltspan.operators import quality as qa
 from voltspan.operators import readings as rd
@@ -204,6 +206,10 @@ def align_to_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.align_to_spine(valid_table(spark, data_dir), ZONE)
 
 
+def gap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ge.gap_estimates(valid_table(spark, data_dir), ZONE)
+
+
 def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.missing_hours(valid(spark, data_dir), ZONE)
 
@@ -396,6 +402,11 @@ def fetch_plan_since(spark: SparkSession, data_dir: str) -> DataFrame:
     return dl.fetch_plan(marks, available(spark, data_dir), manifest(spark, data_dir), AS_OF)
 
 
+def portal_status_at_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lst.portal_status_at_landing(lst.landed_files(classified(spark, data_dir)),
+                                        read_table(spark, data_dir, "portal_days"))
+
+
 # -- events ----------------------------------------------------------------
 
 def events_hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
