@@ -124,15 +124,22 @@ def star_pairs(members: DataFrame, turn: int) -> DataFrame:
         F.least("id", "c").alias("a"), F.greatest("id", "c").alias("b")).distinct()
 
 
-def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def confirm(pairs: DataFrame, sets: SharedLists) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    common = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(left, "a").join(right, "b")
-            .select("a", "b", common.alias("common"), (F.size("left") + F.size("right")).alias("total"))
-            .where(100 * F.col("common") >= SIMILARITY_PERCENT * (F.col("total") - F.col("common")))
-            .select("a", "b"))
+    def run(batches):
+        known = sets.open()
+        for batch in batches:
+            similar = []
+            for a, b in zip(*(column.to_pylist() for column in batch.columns)):
+                few, many = sorted((known.get(a).view(np.uint64), known.get(b).view(np.uint64)), key=len)
+                at = np.minimum(np.searchsorted(many, few), len(many) - 1)
+                common = int(np.count_nonzero(many[at] == few))
+                similar.append(100 * common >= SIMILARITY_PERCENT * (len(few) + len(many) - common))
+            yield batch.filter(pa.array(similar, pa.bool_()))
+
+    # Few bytes, much work: a given number of partitions is not merged into fewer.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.select("a", "b").repartition(tasks, "a", "b").sortWithinPartitions("a").mapInArrow(run, "a long, b long")
 
 
 def count_common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -178,7 +185,7 @@ def _links_between(left, right, sets: SharedLists):
         yield a[mine][i], b[theirs][j]
 
 
-def remaining_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+def remaining_links(members: DataFrame, sets: SharedLists) -> DataFrame:
     """All similar pairs that share a bucket and are in different components.
 
     ``members`` has bucket, id and component.  Buckets of two are left out: their pair was a member and its centre.
@@ -194,11 +201,9 @@ def remaining_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     several = parts.where("parts > 1")
     other = several.select("bucket", F.col("part").alias("to"), F.col("held").alias("other"))
     blocks = alone.unionByName(several.join(other, "bucket").where("part <= to").select("held", "other"))
-    used = parts.select(F.explode("held.id").alias("id")).distinct()
-    lists = shared_lists(sets.join(used, "id", "left_semi").select("id", "shingles"))
 
     def run(batches):
-        known = lists.open()
+        known = sets.open()
         for batch in batches:
             for row in range(batch.num_rows):
                 sides = [[side[row].values.field(k).to_numpy() for k in (0, 1)] for side in batch.columns]
@@ -222,7 +227,8 @@ def near_duplicates(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> Da
     shared = materialize(spark, buckets.join(
         buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket"), "bucket"),
         "buckets")
-    sets = materialize(spark, _full_sets(docs, key_set(shared.select("id").distinct())), "shingle-sets")
+    # Tasks look the sets up, so that only ids are dealt out from here on.
+    sets = shared_lists(_full_sets(docs, key_set(shared.select("id").distinct())))
     labels, tried, turn = None, None, 0
     while True:
         members = shared.withColumn("component", F.col("id")) if labels is None else shared.join(
