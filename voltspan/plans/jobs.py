@@ -17,12 +17,14 @@ from voltspan.operators import bill_checks as bc
 from voltspan.operators import billing as bl
 from voltspan.operators import downloads as dl
 from voltspan.operators import gap_estimates as ge
+from voltspan.operators import high_usage as hu
 from voltspan.operators import landing_status as lst
 from voltspan.operators import pricing as pr
 from voltspan.operators import quality as qa
 from voltspan.operators import readings as rd
 from voltspan.operators import rollups as ru
 from voltspan.operators import tariff_choice as tc
+from voltspan.operators import usage_percentiles as up
 from voltspan.plans import events as ev
 from voltspan.session import materialize
 from voltspan.sources import exports as ex
@@ -286,6 +288,16 @@ def approx_active_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     return ru.approx_active_meters(valid(spark, data_dir))
 
 
+def high_usage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    hours = materialize(spark, hu.hourly_peaks(valid(spark, data_dir)), "hourly-peaks")
+    return hu.high_usage_runs(hours)
+
+
+def account_usage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    summaries = up.monthly_usage_summaries(valid(spark, data_dir))
+    return up.yearly_usage_percentiles(materialize(spark, summaries, "monthly-usage-summaries"))
+
+
 # -- billing periods -------------------------------------------------------
 
 def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
