@@ -29,9 +29,9 @@ from voltspan.streaming.exports import DAY_MICROS, LANDING, export_stream, touch
 CLOSING_HOURS = 73
 HOUR_MICROS = 3_600_000_000
 
-SUMS = "meter_id long, source_file string, landed_at timestamp, ts_utc timestamp_ntz, n long, usage_kwh decimal(18,4), day date, batch_id long"
+SUMS = "meter_id long, source_file string, landed_at timestamp, ts_utc timestamp_ntz, n long, usage_kwh decimal(18,4), month date, batch_id long"
 LATEST = "latest long, batch_id long"
-LANDED = "meter_id long, source_file string, landed_at timestamp, landed_on date, batch_id long"
+LANDED = "meter_id long, source_file string, landed_at timestamp, landed_in date, batch_id long"
 
 
 def closing_time(hours: int = CLOSING_HOURS):
@@ -80,22 +80,23 @@ def publish_hourly_demand(spark: SparkSession, source_dir: str, out_dir: str, ch
         latest = max(before, batch.agg(F.max(F.unix_micros("landed_at"))).first()[0] or before)
         save(batch.sparkSession.range(1).select(F.lit(latest).cast("long").alias("latest"), this), "latest")
 
-        save(rows.select(*LANDING, F.to_date("landed_at").alias("landed_on"), this).distinct(), "landings", "landed_on")
+        save(rows.select(*LANDING, F.trunc("landed_at", "month").alias("landed_in"), this).distinct(), "landings", "landed_in")
         save(valid.groupBy(*LANDING, "ts_utc").agg(
             F.count(F.lit(1)).alias("n"), F.sum("usage_kwh").cast(KWH).alias("usage_kwh")).select(
-                "*", F.to_date("ts_utc").alias("day"), this), "readings", "day")
+                "*", F.trunc("ts_utc", "month").alias("month"), this), "readings", "month")
         save(valid.where((F.unix_micros("landed_at") > closes) | (closes < before)).select(
             *LANDING, "row_no", "ts_utc", "usage_kwh", this), "late")
 
-        # Hours that closed since the batch before; the days in question limit what is read.
+        # Hours that closed since the batch before; the months in question limit what is read.
         day_of = lambda micros: F.date_from_unix_date(F.lit((micros - closing_hours * HOUR_MICROS) // DAY_MICROS).cast("int"))
+        month_of = lambda micros: F.trunc(day_of(micros), "month")
         sums = read.schema(SUMS).parquet(f"{out_dir}/readings").where(
-            (F.col("batch_id") <= batch_id) & (closes >= before) & (closes < latest) & (F.col("day") <= day_of(latest)))
+            (F.col("batch_id") <= batch_id) & (closes >= before) & (closes < latest) & (F.col("month") <= month_of(latest)))
         if before > 0:
-            sums = sums.where(F.col("day") >= day_of(before))
-        first = F.lit(sums.agg(F.min(F.to_date("landed_at"))).first()[0]).cast("date")
+            sums = sums.where(F.col("month") >= month_of(before))
+        first = F.lit(sums.agg(F.min(F.trunc("landed_at", "month"))).first()[0]).cast("date")
         landed = read.schema(LANDED).parquet(f"{out_dir}/landings").where(
-            (F.col("landed_on") >= first) & (F.col("batch_id") <= batch_id))
+            (F.col("landed_in") >= first) & (F.col("batch_id") <= batch_id))
         save(closed_hours(sums, landed, closing_hours).select("*", this), "hours")
         rows.unpersist()
 
