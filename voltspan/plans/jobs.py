@@ -19,6 +19,7 @@ from voltspan.operators import downloads as dl
 from voltspan.operators import gap_estimates as ge
 from voltspan.operators import high_usage as hu
 from voltspan.operators import landing_status as lst
+from voltspan.operators import load_shapes as lsh
 from voltspan.operators import pricing as pr
 from voltspan.operators import quality as qa
 from voltspan.operators import readings as rd
@@ -288,6 +289,13 @@ def approx_active_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     return ru.approx_active_meters(valid(spark, data_dir))
 
 
+def load_shape_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    shapes = materialize(spark, lsh.load_shapes(ru.hourly_load_profile(valid(spark, data_dir))), "load-shapes")
+    groups, centres = lsh.load_shape_groups(shapes)
+    materialize(spark, centres, "load-shape-centres")
+    return groups
+
+
 def high_usage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = materialize(spark, hu.hourly_peaks(valid(spark, data_dir)), "hourly-peaks")
     return hu.high_usage_runs(hours)
