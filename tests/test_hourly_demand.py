@@ -5,7 +5,6 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests import fixtures as fx
 from tests.test_streaming import _all_rows, _landing, _write_arrivals
 from voltspan.operators import readings as rd
 from voltspan.sources.exports import current_export_rows
