@@ -4,12 +4,12 @@ Each pass gives every vector a key of several random hashes (which axis of a
 random projection it points along most) and sorts all vectors by it.  Vectors
 at a small angle share a long prefix of the key, so they come to lie next to
 each other in some pass, where each is compared with the next ``WINDOW``
-vectors in double precision.  The links of all passes are united.
+vectors in double precision.  The links of all passes are united.  Among more
+vectors, a common prefix says less, so the number of passes grows with the table.
 
 A dense group may be far larger than the window.  Its links are counted, not
-listed: vectors within half the link angle of one centre are all linked with
-each other, by the triangle inequality for angles.  Every component gets such
-a centre, and components of which more than a window is left get further ones.
+listed: all vectors of a component are compared in blocks, and only each
+vector's count leaves a task.
 
 Defined results: a vector that is null, empty, all zeros or holds a null, NaN or
 infinity links with nothing; vectors of different length are never linked;
@@ -29,13 +29,20 @@ from voltspan.llm.components import component_labels
 from voltspan.session import materialize
 
 COSINE = 0.9
-PASSES, HASHES, WINDOW = 8, 6, 64
+HASHES, WINDOW = 6, 64
 #: Sorted vectors that one task compares at a time.
 BLOCK = 4096
+#: Vectors of one component that a task compares with as many others.
+PART = 8192
 #: Axes of a random projection at most.
 AXES = 64
 
 
+def passes_for(vectors: int) -> int:
+    """Four passes more for ten times the vectors keep the share of links found about even."""
+    return max(8, math.ceil(4 * (math.log10(max(vectors, 1)) - 2)))
+
+
 def unit_vectors(column: pa.Array) -> np.ndarray:
     """The rows of a list column of equally long vectors, scaled to length 1."""
     rows = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
@@ -93,7 +100,7 @@ def _compare(window: int, cosine: float):
     return run
 
 
-def sorted_pass_links(vectors: DataFrame, passes: int = PASSES, window: int = WINDOW,
+def sorted_pass_links(vectors: DataFrame, passes: int, window: int = WINDOW,
                       cosine: float = COSINE) -> DataFrame:
     """``a, b``: linked pairs among ``vectors`` (id, vector) that lie close in one of the passes."""
     spark = vectors.sparkSession
@@ -112,16 +119,45 @@ def sorted_pass_links(vectors: DataFrame, passes: int = PASSES, window: int = WI
         _compare(window, cosine), "a long, b long").distinct()
 
 
-def _cosine_to_centre(members: DataFrame) -> DataFrame:
-    """Add each vector's cosine to the one of smallest id in its component."""
-    length = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
-    dot = F.aggregate(F.zip_with("vector", "centre", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    centres = members.groupBy("component").agg(F.min("id").alias("leader"))
-    centres = centres.join(members.select(F.col("id").alias("leader"), F.col("vector").alias("centre")), "leader")
-    return members.join(centres, "component").withColumn("cosine", dot / (length("vector") * length("centre")))
+def _count(cosine: float):
+    def run(key, table):
+        table = table.combine_chunks().sort_by([("component", "ascending"), ("part", "ascending")])
+        ids, component, part, copies = (table[c].to_numpy() for c in ("id", "component", "part", "copies"))
+        vectors, links = table["vector"].combine_chunks(), np.zeros(len(ids), np.int64)
+        low, high = key[1].as_py(), key[2].as_py()
+        edges = np.flatnonzero(np.diff(component)) + 1
+        for lo, hi in zip([0, *edges.tolist()], [*edges.tolist(), len(ids)]):
+            rows = unit_vectors(vectors.slice(lo, hi - lo))
+            middle = np.searchsorted(part[lo:hi], high) if low != high else 0
+            ends = middle if low != high else hi - lo
+            for start in range(0, ends, 512):
+                own = slice(start, min(start + 512, ends))
+                near = rows[own] @ rows[middle:].T >= cosine
+                links[lo:hi][own] += near @ copies[lo + middle:hi]
+                if low != high:
+                    links[lo + middle:hi] += copies[lo:hi][own] @ near
+        return pa.table({"id": ids, "links": links})
+    return run
+
+
+def count_links(members: DataFrame, cosine: float = COSINE, size: int = PART) -> DataFrame:
+    """``id, links``: how many vectors of its component each one is linked with, itself and all copies included.
+
+    ``members`` has id, vector, component and copies.  Small components share
+    tasks; a large one is split into parts, and each two parts meet in a task.
+    """
+    sizes = members.groupBy("component").agg(F.count("*").alias("n"))
+    tasks = members.count() // size + 1
+    parts = F.ceil(F.col("n") / size)
+    shared = F.pmod(F.xxhash64("component"), F.lit(tasks))
+    dealt = members.join(sizes, "component").withColumn("part", F.pmod(F.xxhash64("id"), parts)).withColumn(
+        "group", F.when(parts == 1, -1 - shared).otherwise(F.col("component"))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    return dealt.groupBy("group", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).applyInArrow(
+        _count(cosine), "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
 
 
-def near_duplicate_vectors(table: DataFrame, passes: int = PASSES, window: int = WINDOW,
+def near_duplicate_vectors(table: DataFrame, passes: int | None = None, window: int = WINDOW,
                            cosine: float = COSINE) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``table`` (vec_id, embedding)."""
     spark = table.sparkSession
@@ -131,38 +167,17 @@ def near_duplicate_vectors(table: DataFrame, passes: int = PASSES, window: int =
     usable = F.coalesce(F.forall("vector", finite) & F.exists("vector", lambda x: x != 0), F.lit(False))
     classes = materialize(spark, rows.where(usable).groupBy("vector").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    links = materialize(spark, sorted_pass_links(classes.select("id", "vector"), passes, window, cosine), "links")
+    links = materialize(spark, sorted_pass_links(
+        classes.select("id", "vector"), passes or passes_for(classes.count()), window, cosine), "links")
     labels = materialize(spark, component_labels(links), "labels")
-    half = math.cos(math.acos(cosine) / 2) + 1e-12
-    left = materialize(spark, classes.join(labels, "id").select("id", "vector", "component", "copies"), "members")
-    groups = None
-    while not left.isEmpty():
-        near = materialize(spark, _cosine_to_centre(left).select(
-            "id", "vector", "component", "copies", "leader",
-            ((F.col("cosine") >= half) | (F.col("id") == F.col("leader"))).alias("inside")), "centres")
-        own = near.where("inside").select("id", "leader", "copies")
-        groups = own if groups is None else groups.unionByName(own)
-        rest = near.where("not inside").drop("inside", "leader")
-        large = rest.groupBy("component").count().where(F.col("count") > window).select("component")
-        left = materialize(spark, rest.join(large, "component", "left_semi"), "members")
-    if groups is None:
-        groups = spark.createDataFrame([], "id long, leader long, copies long")
-    groups = materialize(spark, groups, "groups")
-    sizes = groups.groupBy("leader").agg(F.sum("copies").alias("inside"))
-    of = lambda side: groups.select(F.col("id").alias(side), F.col("leader").alias(f"{side}_leader"))
-    copies = classes.select(F.col("id").alias("b"), "copies")
-    outside = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).join(
-        of("a"), "a", "left").join(of("b"), "b", "left").where(
-        "a_leader is null or b_leader is null or a_leader != b_leader").join(copies, "b").groupBy("a").agg(
-        F.sum("copies").alias("outside")).withColumnRenamed("a", "id")
-    found = classes.join(groups.drop("copies"), "id", "left").join(sizes, "leader", "left").join(
-        outside, "id", "left").join(labels, "id", "left").select(
-        "vector", F.coalesce("component", "id").alias("component"),
-        (F.coalesce("inside", "copies") - 1 + F.coalesce("outside", F.lit(0))).alias("links"))
+    members = materialize(spark, classes.join(labels, "id").select("id", "vector", "component", "copies"), "members")
+    counts = count_links(members, cosine)
+    found = classes.join(labels, "id", "left").join(counts, "id", "left").select(
+        "vector", F.coalesce("component", "id").alias("component"), (F.coalesce("links", "copies") - 1).alias("links"))
     component = F.coalesce("component", "vec_id")
     return rows.join(found, "vector", "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
 
 
-__all__ = ["near_duplicate_vectors", "pass_keys", "sorted_pass_links", "unit_vectors"]
+__all__ = ["count_links", "near_duplicate_vectors", "pass_keys", "passes_for", "sorted_pass_links", "unit_vectors"]
