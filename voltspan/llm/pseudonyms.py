@@ -4,14 +4,17 @@ Found are e-mail addresses, telephone numbers, IPv4 addresses, card and account
 numbers of 13 to 19 digits, social security numbers and calendar dates.  Each is
 permuted within its format: letters stay letters, digits stay digits, an address
 stays a valid address, a date a real date, and a number that passes the Luhn
-check still passes it (one that fails still fails).  The permutation depends on
+check still passes it (one that fails still fails).  Telephone and social security
+numbers stay within the ranges that are given out.  The permutation depends on
 the key and the value alone, so equal values stay equal in all documents, and
-different ones stay different.
+different ones stay different.  Spaces, hyphens, brackets and country codes of a
+number stay in place and don't count, nor does the case of an e-mail address.
 
 All of it is built from Spark's own functions.
 
 Defined results: a null text stays null; text without personal data is returned
 as it is; numbers inside longer words or hexadecimal strings aren't personal data.
+A column named ``n_replaced`` is replaced.
 """
 
 from __future__ import annotations
@@ -81,13 +84,56 @@ def luhn_sum(digits: Column) -> Column:
                        F.lit(0), lambda s, x: s + x) % 10
 
 
+def _only_digits(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
+def _refill(text: Column, digits: Column) -> Column:
+    """Put other digits, as many as ``text`` has, in the places of its own."""
+    def character(i: Column) -> Column:
+        own = F.substr(text, i, F.lit(1))
+        others = F.length(F.translate(F.substr(text, F.lit(1), i), "0123456789", ""))
+        return F.when(own.between("0", "9"), F.substr(digits, i - others, F.lit(1))).otherwise(own)
+
+    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(text)), character), "")
+
+
 def _number(text: Column, key: str) -> Column:
     """Permute all digits but the last, and shift that one so that the Luhn check ends as before."""
-    body = F.substr(text, F.lit(1), F.length(text) - 1)
+    digits = _only_digits(text)
+    body = F.substr(digits, F.lit(1), F.length(digits) - 1)
     new = permute_text(body, key, "number")
-    plain = lambda x: F.regexp_replace(x, "[^0-9]", "")
-    last = F.pmod(F.right(text, F.lit(1)).cast("int") + luhn_sum(plain(body)) - luhn_sum(plain(new)), F.lit(10))
-    return F.concat(new, last.cast("string"))
+    last = F.pmod(F.right(text, F.lit(1)).cast("int") + luhn_sum(body) - luhn_sum(new), F.lit(10))
+    return _refill(text, F.concat(new, last.cast("string")))
+
+
+def _phone(text: Column, key: str) -> Column:
+    """Permute the last ten digits; area codes and exchanges that start with 2 to 9 still do."""
+    digits = _only_digits(text)
+    country = F.substr(digits, F.lit(1), F.length(digits) - 10)
+    codes = F.transform(_characters(F.right(digits, F.lit(10))), lambda c: (c - 48).cast("long"))
+    first = lambda i: (i == 0) | (i == 3)
+    least = lambda x, i: F.when(first(i) & (x >= 2), 2).otherwise(0)
+    size = lambda x, i: F.when(~first(i), 10).when(x >= 2, 8).otherwise(2).cast("long")
+    made = feistel(F.transform(codes, lambda x, i: x - least(x, i)), F.transform(codes, size), key, F.lit("phone"))
+    new = F.transform(F.arrays_zip(made.alias("v"), codes.alias("x")), lambda z, i: (z["v"] + least(z["x"], i)).cast("string"))
+    return _refill(text, F.concat(country, F.array_join(new, "")))
+
+
+def _security(text: Column, key: str) -> Column:
+    """Permute the three parts within the ranges given out: 001 to 899 without 666, 01 to 99, and 0001 to 9999.
+
+    Numbers from 900 on, which are given out to taxpayers, stay there; parts never given out stay as they are.
+    """
+    area, group, serial = (F.split_part(text, F.lit("-"), F.lit(i)).cast("long") for i in (1, 2, 3))
+    never = area.isin(0, 666)
+    values = F.array(F.when(never, 0).when(area >= 900, area - 900).otherwise(area - 1 - (area > 666).cast("long")),
+                     F.greatest(group - 1, F.lit(0)), F.greatest(serial - 1, F.lit(0)))
+    sizes = F.array(F.when(never, 1).when(area >= 900, 100).otherwise(898).cast("long"),
+                    F.when(group == 0, 1).otherwise(99).cast("long"), F.when(serial == 0, 1).otherwise(9999).cast("long"))
+    made = feistel(values, sizes, key, F.lit("security"))
+    new = F.when(never, area).when(area >= 900, made[0] + 900).otherwise(made[0] + 1 + (made[0] >= 665).cast("long"))
+    return F.format_string("%03d-%02d-%04d", new, made[1] + (group > 0).cast("long"), made[2] + (serial > 0).cast("long"))
 
 
 def _address(text: Column, key: str) -> Column:
@@ -114,11 +160,12 @@ def _email(text: Column, key: str) -> Column:
 
 def pseudonym(key: str) -> Callable[[Column], Column]:
     """The replacement for one match of ``PERSONAL``."""
-    return lambda m: (F.when(m.contains("@"), _email(m, key))
+    return lambda m: (F.when(m.contains("@"), _email(F.lower(m), key))
                       .when(m.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), _date(m, key))
                       .when(m.rlike(r"^(?:[0-9]{1,3}\.){3}[0-9]{1,3}$"), _address(m, key))
                       .when(m.rlike(r"^[0-9]{4}[0-9 -]{9,15}$"), _number(m, key))
-                      .otherwise(permute_text(m, key, "digits")))
+                      .when(m.rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), _security(m, key))
+                      .otherwise(_phone(m, key)))
 
 
 def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:

@@ -24,8 +24,8 @@ from voltspan.llm.pseudonyms import pseudonymize
 from voltspan.llm.secrets import secret_spans
 from voltspan.llm.whitening import whiten
 
-#: The key of the pseudonyms in reports.  Set your own for texts that leave your hands.
-PSEUDONYM_KEY = "report"
+#: The session setting that holds the secret key of pseudonyms.  Without it, anyone can trace them back.
+PSEUDONYM_KEY = "voltspan.pseudonym.key"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,7 +47,8 @@ def common_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def private_texts(spark: SparkSession, folder: str) -> DataFrame:
     """All texts with personal data replaced by pseudonyms."""
-    return pseudonymize(_table(spark, folder, "documents").select("doc_id", "text"), PSEUDONYM_KEY)
+    return pseudonymize(_table(spark, folder, "documents").select("doc_id", "text"),
+                        spark.conf.get(PSEUDONYM_KEY, "report"))
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
