@@ -90,12 +90,14 @@ def _only_digits(text: Column) -> Column:
 
 def _refill(text: Column, digits: Column) -> Column:
     """Put other digits, as many as ``text`` has, in the places of its own."""
-    def character(i: Column) -> Column:
+    def character(i: Column, digits: Column) -> Column:
         own = F.substr(text, i, F.lit(1))
         others = F.length(F.translate(F.substr(text, F.lit(1), i), "0123456789", ""))
         return F.when(own.between("0", "9"), F.substr(digits, i - others, F.lit(1))).otherwise(own)
 
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(text)), character), "")
+    # As a variable of the outer function, the digits are made once and not for each character.
+    return F.transform(F.array(digits), lambda made: F.array_join(F.transform(
+        F.sequence(F.lit(1), F.length(text)), lambda i: character(i, made)), ""))[0]
 
 
 def _number(text: Column, key: str) -> Column:
