@@ -43,3 +43,12 @@ def test_missing_hours_are_the_spine_without_the_readings(spark):
     held = {r.ts_utc for r in valid.collect()}
     missing = [tuple(r) for r in qa.missing_hours(valid).collect()]
     assert len(missing) == len(set(missing)) and set(missing) == {r for r in spine if r[1] not in held}
+
+
+def test_written_hourly_report_is_small_and_whole(spark, tmp_path):
+    valid = _valid(spark, [w for d in fx.days(DAY, DAY + dt.timedelta(40)) for w in fx.hourly(d, range(1, 24))])
+    hourly = reports.priced_hourly_spine(valid, fx.meters(spark, {1: "default"}), fx.tariffs(spark))
+    empty = spark.createDataFrame([], "meter_id long, metric string, label string, value double")
+    rows = {r.report: r.rows for r in reports.write_reports(spark, hourly.coalesce(1), valid.limit(0), empty, str(tmp_path)).collect()}
+    size = sum(f.stat().st_size for f in (tmp_path / "hourly").glob("part-*"))
+    assert rows["hourly"] == 41 * 24 - 1 and size < 60 * rows["hourly"]

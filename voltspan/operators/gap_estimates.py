@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltspan import ZONE
-from voltspan.functions.localtime import hour_number
+from voltspan.functions.localtime import on_whole_hour
 from voltspan.operators.quality import missing_hours
 
 BLOCK_DAYS = 28
@@ -56,6 +56,5 @@ def gap_estimates(valid: DataFrame, zone: str = ZONE) -> DataFrame:
     Readings and missing hours together are the aligned series, so no spine is built.
     """
     columns = ["meter_id", "ts_utc", "local_ts", "source_file", "row_no", "usage_kwh"]
-    whole = hour_number(F.col("ts_utc")) == hour_number(F.col("ts_utc"), up=True)
-    measured = valid.where(whole).select(*columns, F.lit(None).cast("double").alias("estimated_kwh"))
+    measured = valid.where(on_whole_hour(F.col("ts_utc"))).select(*columns, F.lit(None).cast("double").alias("estimated_kwh"))
     return measured.unionByName(estimate_hours(missing_hours(valid, zone), valid), allowMissingColumns=True)
