@@ -52,3 +52,10 @@ def test_written_hourly_report_is_small_and_whole(spark, tmp_path):
     rows = {r.report: r.rows for r in reports.write_reports(spark, hourly.coalesce(1), valid.limit(0), empty, str(tmp_path)).collect()}
     size = sum(f.stat().st_size for f in (tmp_path / "hourly").glob("part-*"))
     assert rows["hourly"] == 41 * 24 - 1 and size < 60 * rows["hourly"]
+
+
+def test_readings_are_not_joined_to_a_spine(spark):
+    """Only sums per meter and day cross the network, and a join would move every reading."""
+    valid = _valid(spark, fx.hourly(DAY, [0, 1, 5]))
+    aligned = qa.align_to_spine(valid)
+    assert aligned.count() == 6 and "Join" not in aligned._jdf.queryExecution().optimizedPlan().toString()

@@ -63,11 +63,13 @@ def hour_spine(valid: DataFrame, zone: str = ZONE, held: DataFrame | None = None
 
 
 def align_to_spine(valid: DataFrame, zone: str = ZONE) -> DataFrame:
-    """Readings laid on the hourly spine: gap hours as one empty row, repeats as repeated rows."""
-    spine = hour_spine(valid, zone)
-    readings = valid.select("meter_id", "ts_utc", "source_file", "row_no", "usage_kwh")
-    return (spine.join(readings, ["meter_id", "ts_utc"], "left")
-            .select("meter_id", "ts_utc", "local_ts", "source_file", "row_no", "usage_kwh"))
+    """Readings laid on the hourly spine: gap hours as one empty row, repeats as repeated rows.
+
+    Readings and missing hours together are the aligned series, so readings are not joined to a spine.
+    """
+    columns = ["meter_id", "ts_utc", "local_ts", "source_file", "row_no", "usage_kwh"]
+    return (valid.where(on_whole_hour(F.col("ts_utc"))).select(*columns)
+            .unionByName(missing_hours(valid, zone), allowMissingColumns=True))
 
 
 # Hours per block when finding gaps: one UTC day.
