@@ -36,3 +36,25 @@ def test_fewer_shapes_than_groups(spark):
         groups, centres = load_shape_groups(load_shapes(_profile(spark, loads)))
         assert {r.meter_id: r.group_no for r in groups.collect()} == expected
         assert centres.count() == len(set(expected.values()))
+
+
+def test_steps_run_few_tasks(spark):
+    """Each of many steps runs a task for each partition, however small the table is."""
+    loads = {i: [1 + (h % (i % 7 + 2)) for h in range(48)] for i in range(50)}
+    shapes = load_shapes(_profile(spark, loads)).cache()
+    shapes.count()
+    kept = {key: spark.conf.get(key) for key in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    context = spark.sparkContext
+    context.setJobGroup("load shapes", "")
+    try:
+        load_shape_groups(shapes)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in kept.items():
+            spark.conf.set(key, value)
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(i) for i in tracker.getJobIdsForGroup("load shapes")]
+    stages = [tracker.getStageInfo(i) for job in jobs if job for i in job.stageIds]
+    assert 0 < sum(stage.numTasks for stage in stages if stage) < 3000

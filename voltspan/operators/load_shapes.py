@@ -17,6 +17,8 @@ GROUPS = 4
 STARTS = 8
 #: Hours of a weekday and of a weekend day.
 HOURS = 48
+#: Shapes in one task, about 20 MB.
+METERS_A_TASK = 50_000
 
 
 def load_shapes(profile: DataFrame) -> DataFrame:
@@ -40,8 +42,10 @@ def load_shape_groups(shapes: DataFrame, groups: int = GROUPS) -> tuple[DataFram
     centres, a fixed number of values, are all that reaches the driver.
     """
     spark = shapes.sparkSession
+    shaped = shapes.where("shape is not null")
+    # Every step of every start runs a task for each partition, so these follow the number of meters.
     # A fixed order within fixed partitions makes the starts, and so the result, the same on reruns.
-    points = shapes.where("shape is not null").repartition("meter_id").sortWithinPartitions("meter_id").withColumn(
+    points = shaped.repartition(1 + shaped.count() // METERS_A_TASK, "meter_id").sortWithinPartitions("meter_id").withColumn(
         "features", array_to_vector("shape")).persist()
     distinct = points.select("shape").distinct().limit(groups).count()
     centres = []
