@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests import fixtures as fx
-from voltspan.functions.text import file_name_date, parse_local_time, parse_usage_kwh
+from voltspan.functions.text import file_name_date, parse_local_time, parse_usage_kwh, with_local_time
 from voltspan.operators import readings as rd
 from voltspan.operators.pricing import classify_bands
 from voltspan.sources.exports import current_export_rows
@@ -114,3 +114,16 @@ def test_strict_parsing_fails_on_a_bad_row(spark):
         rd.parse_readings(current_export_rows(raw), on_error="raise").collect()
     good = fx.export_rows(spark, [(w, 1) for w in fx.hourly(dt.date(2024, 1, 8))])
     assert rd.parse_readings(current_export_rows(good), on_error="raise").count() == 24
+
+
+def test_usual_hours_are_looked_up_and_others_parsed(spark):
+    walls = [dt.datetime(2024, 2, day, hour) for day in (1, 2, 3, 4, 11, 12, 13, 21, 22, 23, 29) for hour in range(24)]
+    forms = [(fx.export_text(w), w) for w in walls]
+    forms += [(text.lower(), w) for text, w in forms] + [(text.removeprefix("0"), w) for text, w in forms]
+    bad = ["13:00AM 1st May 2024", "2:00AM  1st May 2024", "12:00AM 30th February 2024", "12:00AM 1st Ma 2024",
+           "AM 01:00 1st May 2024", "12:00AM", "", None]
+    rows = spark.createDataFrame([*forms, *((text, None) for text in bad)], "date string, expected timestamp_ntz")
+    parsed = with_local_time(rows, "date", "local_ts")
+    assert parsed.where("not local_ts <=> expected").collect() == []
+    # Unicode lower-casing cost more than the rest of the parser together.
+    assert "lower(" not in parsed._jdf.queryExecution().optimizedPlan().toString()
