@@ -2,6 +2,7 @@
 
 import datetime as dt
 import statistics
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,3 +61,13 @@ def test_taken_readings_are_estimated_better_than_by_mean_profiles(spark, sf001,
     hidden = hidden.withColumns({"hour": F.hour("local_ts"), "day_kind": kind})
     plain = error(ru.hourly_load_profile(kept).withColumnRenamed("mean_kwh", "estimate"), ["meter_id", "hour", "day_kind"])
     assert estimated[0] < 0.9 * plain and estimated[1] < 1.05 * estimated[0]
+
+
+def test_medians_over_whole_series_are_limited_to_open_gaps(spark):
+    hours = [dt.datetime(2024, 5, day, hour) for day in range(6, 11) for hour in range(24)]
+    held = [(1, hour, hour, "a.csv", n, Decimal(1)) for n, hour in enumerate(hours) if n != 50]
+    valid = spark.createDataFrame(held, "meter_id long, ts_utc timestamp_ntz, local_ts timestamp_ntz, "
+                                        "source_file string, row_no long, usage_kwh decimal(18,4)")
+    found = gap_estimates(valid, "UTC")
+    assert [r.estimated_kwh for r in found.where("usage_kwh is null").collect()] == [1.0]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()

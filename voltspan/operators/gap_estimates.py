@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from voltspan import ZONE
 from voltspan.functions.localtime import on_whole_hour
+from voltspan.operators.joins import METER_BROADCAST_ROWS, broadcast_if_small
 from voltspan.operators.quality import missing_hours
+from voltspan.session import materialize
 
 BLOCK_DAYS = 28
 HOUR_OF_DAY = ["meter_id", "weekend", "hour"]
@@ -44,12 +46,21 @@ def estimate_hours(gaps: DataFrame, valid: DataFrame) -> DataFrame:
         ordered.alias("ordered")).select(
         *HOUR_OF_DAY, F.col("gap_block").alias("block"),
         (F.aggregate(middle, F.lit(0.0), lambda total, kwh: total + kwh) / F.size(middle)).alias("recent"))
-    usual = readings.groupBy(*HOUR_OF_DAY).agg(F.median("kwh").alias("usual"))
-    overall = readings.groupBy("meter_id").agg(F.median("kwh").alias("overall"))
-    return (gaps.join(recent, [*HOUR_OF_DAY, "block"], "left").join(usual, HOUR_OF_DAY, "left").join(overall, "meter_id")
+    gaps = materialize(valid.sparkSession, gaps.join(recent, [*HOUR_OF_DAY, "block"], "left"), "gap-hours")
+    # Medians over whole series are only taken where a gap needs them.
+    open_hours = gaps.where("recent is null").select(*HOUR_OF_DAY).distinct()
+    usual = _only(readings, open_hours).groupBy(*HOUR_OF_DAY).agg(F.median("kwh").alias("usual"))
+    gaps = materialize(valid.sparkSession, gaps.join(usual, HOUR_OF_DAY, "left"), "gap-hours")
+    open_meters = gaps.where("recent is null and usual is null").select("meter_id").distinct()
+    overall = _only(readings, open_meters).groupBy("meter_id").agg(F.median("kwh").alias("overall"))
+    return (gaps.join(overall, "meter_id", "left")
             .select("meter_id", "ts_utc", "local_ts", F.coalesce("recent", "usual", "overall").alias("estimated_kwh")))
 
 
+def _only(readings: DataFrame, keys: DataFrame) -> DataFrame:
+    return readings.join(broadcast_if_small(keys, METER_BROADCAST_ROWS), keys.columns, "left_semi")
+
+
 def gap_estimates(valid: DataFrame, zone: str = ZONE) -> DataFrame:
     """The rows of the aligned series with ``estimated_kwh``, which is null where there is a reading.
 
