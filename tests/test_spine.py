@@ -3,8 +3,10 @@
 import datetime as dt
 
 from tests import fixtures as fx
+from voltspan.operators import pricing as pr
 from voltspan.operators import quality as qa
 from voltspan.operators import readings as rd
+from voltspan.operators import rollups as ru
 from voltspan.plans import reports
 from voltspan.sources.exports import current_export_rows
 
@@ -60,3 +62,20 @@ def test_readings_are_not_joined_to_a_spine(spark):
     valid = spark.createDataFrame(parsed.collect(), parsed.schema)
     aligned = qa.align_to_spine(valid)
     assert aligned.count() == 6 and "Join" not in aligned._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_readings_are_not_moved_for_prices_or_repeats(spark):
+    """Only the days without 24 readings, or with repeats, are sent to the readings."""
+    repeated = [*fx.hourly(DAY + dt.timedelta(2)), dt.datetime(2024, 5, 8, 9)]
+    parsed = _valid(spark, [*fx.hourly(DAY), *fx.hourly(DAY + dt.timedelta(1), range(5)), *repeated])
+    valid = spark.createDataFrame(parsed.collect(), parsed.schema)
+    meters, tariffs = fx.meters(spark, {1: "default"}), fx.tariffs(spark)
+    days = ru.priced_days(ru.daily_usage(valid), meters, tariffs)
+    columns = ["ts_utc", "row_no", "daily_charge", "total_charge"]
+    priced = pr.price_readings(valid, meters, tariffs, days).select(*columns)
+    assert sorted(priced.collect()) == sorted(pr.price_readings(valid, meters, tariffs).select(*columns).collect())
+    assert "Window" not in priced._jdf.queryExecution().optimizedPlan().toString()
+    some = qa.repeated_days(valid)
+    assert some.count() == 1
+    assert sorted(qa.duplicate_readings(valid, some).collect()) == sorted(qa.duplicate_readings(valid).collect())
+    assert qa.duplicate_readings(valid, some).count() == 2
