@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from voltspan import ZONE
 from voltspan.functions.localtime import (epoch_micros_ntz, hour_instant, hour_number,
                                            local_day_start_utc, on_whole_hour, utc_to_wall)
-from voltspan.operators.joins import DAY_BROADCAST_ROWS, broadcast_if_small
+from voltspan.operators.joins import DAY_BROADCAST_ROWS, METER_BROADCAST_ROWS, broadcast_if_small
 
 # Spine hours generated per block (one week); blocks are spread over tasks
 # before the hours are generated, so a long span is built in parallel.
@@ -181,6 +181,11 @@ def late_landings(valid: DataFrame, zone: str = ZONE, max_hours: float = 48.0) -
             .select("meter_id", "source_file", "day", "landed_at", "hours_late"))
 
 
+def unregistered(rows: DataFrame, meters: DataFrame) -> DataFrame:
+    """Rows of meters missing from the registry."""
+    return rows.join(broadcast_if_small(meters.select("meter_id"), METER_BROADCAST_ROWS), "meter_id", "left_anti")
+
+
 def orphan_meter_rows(current: DataFrame, meters: DataFrame) -> DataFrame:
     """Export rows of meters missing from the registry, counted per meter and account.
 
@@ -188,8 +193,7 @@ def orphan_meter_rows(current: DataFrame, meters: DataFrame) -> DataFrame:
     """
     per_file = (current.groupBy("meter_id", "account_id", "source_file")
                 .agg(F.count(F.lit(1)).alias("n")))
-    orphans = per_file.join(meters.select("meter_id"), "meter_id", "left_anti")
-    return (orphans.groupBy("meter_id", "account_id")
+    return (unregistered(per_file, meters).groupBy("meter_id", "account_id")
             .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_files")))
 
 
