@@ -127,3 +127,13 @@ def test_usual_hours_are_looked_up_and_others_parsed(spark):
     assert parsed.where("not local_ts <=> expected").collect() == []
     # Unicode lower-casing cost more than the rest of the parser together.
     assert "lower(" not in parsed._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_instants_of_usual_hours_are_looked_up(spark):
+    """Neither hours nor offsets are added for each row, and days with a clock change have no instants."""
+    times = {dt.datetime(2024, 5, 6, 13): dt.datetime(2024, 5, 6, 1), dt.datetime(2024, 1, 8, 0): dt.datetime(2024, 1, 7, 11),
+             dt.datetime(2024, 4, 7, 13): None, dt.datetime(1924, 5, 6, 1): None}
+    rows = spark.createDataFrame([(fx.export_text(w), w, i) for w, i in times.items()],
+                                 "date string, wall timestamp_ntz, expected timestamp_ntz")
+    found = with_local_time(rows, "date", "local_ts", instant="at")
+    assert found.where("local_ts <=> wall and at <=> expected").count() == len(times)
