@@ -165,3 +165,14 @@ def test_orphan_meter_rows(spark):
     current = current_export_rows(known.unionByName(unknown))
     got = [tuple(r) for r in qa.orphan_meter_rows(current, fx.meters(spark, {1: "default"})).collect()]
     assert got == [(2, 20, 48, 2)]
+
+
+def test_many_small_csv_files_share_tasks(spark, tmp_path):
+    from voltspan.sources.exports import read_export_folder
+    folder = tmp_path / "account_id=1" / "meter_id=2"
+    folder.mkdir(parents=True)
+    for n in range(300):
+        (folder / f"{n}.csv").write_text('date,usage\n"01:00AM 6th May 2024","0.5 kWh"\n')
+    rows = read_export_folder(spark, str(tmp_path))
+    assert rows.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows.select("source_file").distinct().count() == 300 and rows.where("landed_at is null").count() == 0
