@@ -184,3 +184,13 @@ def test_csv_folder_stream_lands_each_file_once(spark, tmp_path):
     assert sorted(r.row_no for r in landed.where("usage = '2 kWh'").collect()) == list(range(1, 25))
     readings = rd.parse_readings(current_export_rows(landed))
     assert readings.count() == 48
+
+
+def test_landing_deals_rows_out_once(spark):
+    batch = _all_rows(spark, ARRIVALS)
+    batch = batch.unionByName(batch.limit(1).withColumn("usage", F.lit(None).cast("string")))
+    landed = _all_rows(spark, ARRIVALS[:2])
+    new = sx.rows_not_landed(batch, landed)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert sorted(map(str, new.collect())) == sorted(map(str, batch.distinct().exceptAll(landed).collect()))
