@@ -194,3 +194,11 @@ def test_landing_deals_rows_out_once(spark):
     plan = new._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
     assert sorted(map(str, new.collect())) == sorted(map(str, batch.distinct().exceptAll(landed).collect()))
+
+
+def test_alerts_keep_a_row_for_each_file_and_day(spark, tmp_path):
+    folder, state = str(tmp_path / "arrivals"), str(tmp_path / "state")
+    _write_arrivals(spark, folder, ARRIVALS[:3])
+    sx.track_instants(spark, folder, state, str(tmp_path / "checkpoint"))
+    kept = spark.read.parquet(state)
+    assert kept.count() == 3 and {len(r.seconds) for r in kept.collect()} == {24}

@@ -23,7 +23,7 @@ from voltspan.functions.localtime import epoch_micros_ntz
 from voltspan.operators import readings as rd
 from voltspan.schemas import KWH
 from voltspan.sources.exports import current_export_rows
-from voltspan.streaming.exports import DAY_MICROS, LANDING, export_stream, touched_landings
+from voltspan.streaming.exports import DAY_MICROS, LANDING, export_stream, touched_landings, with_arrived_file
 
 #: Hours from the start of an hour to its closing: the hour itself and three days.
 CLOSING_HOURS = 73
@@ -103,7 +103,7 @@ def publish_hourly_demand(spark: SparkSession, source_dir: str, out_dir: str, ch
     empty = {"latest": LATEST, "readings": SUMS, "landings": LANDED}
     for table, schema in empty.items():
         spark.createDataFrame([], schema).write.mode("append").parquet(f"{out_dir}/{table}")
-    writer = (export_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(publish)
+    writer = (with_arrived_file(export_stream(spark, source_dir, max_files_per_trigger)).writeStream.foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
     query = writer.trigger(availableNow=True).start() if run_to_end else writer.start()
     if run_to_end:
