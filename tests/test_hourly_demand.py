@@ -71,3 +71,12 @@ def test_hours_are_published_once_as_they_stood(spark, tmp_path, expected, steps
     late = demand.late_readings_view(spark, out)
     assert {(r.meter_id, r.n) for r in late.groupBy("meter_id").agg(F.count("*").alias("n")).collect()} == {
         (1, 30), (2, 5), (3, 24)}
+
+
+def test_readings_are_kept_by_file_and_day(spark, tmp_path):
+    folder, out = str(tmp_path / "arrivals"), str(tmp_path / "demand")
+    _write_arrivals(spark, folder, ARRIVALS[:2])
+    demand.publish_hourly_demand(spark, folder, out, str(tmp_path / "checkpoint"))
+    kept = spark.read.schema(demand.DAYS).parquet(f"{out}/readings").collect()
+    # A local day here lies on two UTC days.
+    assert len(kept) == 4 and sum(len(r.usage) for r in kept) == 48

@@ -6,7 +6,7 @@ first batch that holds a later landing.  Readings that land after their hour clo
 go to a table of their own.
 
 Each micro-batch parses the landings it touches and writes, under its own batch id,
-their readings summed per hour, a list of the landings and the latest landing time
+their readings as one row for each file and day, a list of the landings and the latest landing time
 seen.  The hours to publish follow from the latest times of this batch and the one
 before, so a replayed batch writes the same rows again over its own.  A file's later
 landing replaces an earlier one only in hours that are still open.
@@ -23,13 +23,15 @@ from voltspan.functions.localtime import epoch_micros_ntz
 from voltspan.operators import readings as rd
 from voltspan.schemas import KWH
 from voltspan.sources.exports import current_export_rows
-from voltspan.streaming.exports import DAY_MICROS, LANDING, export_stream, touched_landings, with_arrived_file
+from voltspan.streaming.exports import (DAY_MICROS, LANDING, export_stream, instant_after, seconds_from,
+                                        touched_landings, with_arrived_file)
 
 #: Hours from the start of an hour to its closing: the hour itself and three days.
 CLOSING_HOURS = 73
 HOUR_MICROS = 3_600_000_000
 
-SUMS = "meter_id long, source_file string, landed_at timestamp, ts_utc timestamp_ntz, n long, usage_kwh decimal(18,4), month date, batch_id long"
+DAYS = ("meter_id long, source_file string, landed_at timestamp, day date, "
+        "seconds array<int>, usage array<decimal(18,4)>, month date, batch_id long")
 LATEST = "latest long, batch_id long"
 LANDED = "meter_id long, source_file string, landed_at timestamp, landed_in date, batch_id long"
 
@@ -46,17 +48,29 @@ def readings_by_landing(rows: DataFrame, zone: str = ZONE) -> DataFrame:
     return parsed.withColumn("source_file", F.substring_index("source_file", "/", -1))
 
 
-def closed_hours(sums: DataFrame, landed: DataFrame, closing_hours: int = CLOSING_HOURS) -> DataFrame:
-    """``ts_utc, meters, n_readings, usage_kwh`` from each file's latest landing before the hour closed."""
-    landed_at = F.unix_micros("landed_at")
-    in_time = sums.withColumn("closes", closing_time(closing_hours)).where(landed_at <= F.col("closes"))
+def closed_hours(days: DataFrame, landed: DataFrame, after: int, before: int,
+                 closing_hours: int = CLOSING_HOURS) -> DataFrame:
+    """``ts_utc, meters, n_readings, usage_kwh`` of the hours that closed from ``after`` until ``before``.
+
+    Each hour takes a file's latest landing before it closed.  Rows of whole days are dealt out, by file and
+    then by meter and day, and taken apart into hours only after that.
+    """
     newest = F.max("batch_id").over(Window.partitionBy(*LANDING))
-    in_time = in_time.withColumn("_newest", newest).where("batch_id = _newest").drop("_newest")
-    later = [F.col("a.meter_id") == F.col("b.meter_id"), F.col("a.source_file") == F.col("b.source_file"),
-             F.col("b.landed_at") > F.col("a.landed_at"), F.unix_micros("b.landed_at") <= F.col("a.closes")]
-    return in_time.alias("a").join(landed.alias("b"), later, "left_anti").groupBy("ts_utc").agg(
-        F.count_distinct("meter_id").alias("meters"), F.sum("n").alias("n_readings"),
-        F.sum("usage_kwh").cast(KWH).alias("usage_kwh"))
+    last = days.withColumn("_newest", newest).where("batch_id = _newest")
+    landings = landed.groupBy("meter_id", "source_file").agg(F.collect_set("landed_at").alias("_landings"))
+    replaced = F.array_min(F.filter("_landings", lambda t: t > F.col("landed_at")))
+    last = last.join(landings, ["meter_id", "source_file"], "left").select(
+        "meter_id", "day", F.unix_micros("landed_at").alias("landed"), F.unix_micros(replaced).alias("replaced"), "seconds", "usage")
+    hours = last.repartition("meter_id", "day").select(
+        "meter_id", "day", "landed", "replaced", F.inline(F.arrays_zip("seconds", "usage")).alias("second", "usage_kwh")).select(
+            "*", instant_after(F.col("day"), F.col("second")).alias("ts_utc"))
+    closes = F.col("closes")
+    in_time = hours.withColumn("closes", closing_time(closing_hours)).where(
+        (closes >= after) & (closes < before) & (F.col("landed") <= closes)
+        & (F.col("replaced").isNull() | (F.col("replaced") > closes)))
+    by_meter = in_time.groupBy("meter_id", "day", "ts_utc").agg(F.count(F.lit(1)).alias("n"), F.sum("usage_kwh").alias("usage_kwh"))
+    return by_meter.groupBy("ts_utc").agg(
+        F.count("meter_id").alias("meters"), F.sum("n").alias("n_readings"), F.sum("usage_kwh").cast(KWH).alias("usage_kwh"))
 
 
 def publish_hourly_demand(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -73,7 +87,8 @@ def publish_hourly_demand(spark: SparkSession, source_dir: str, out_dir: str, ch
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         read, this = batch.sparkSession.read, F.lit(batch_id).cast("long").alias("batch_id")
-        rows = readings_by_landing(touched_landings(batch, source_dir), zone).persist()
+        rows = readings_by_landing(touched_landings(batch, source_dir), zone).select(
+            *LANDING, "row_no", "ts_utc", "usage_kwh", "reason").persist()
         valid, closes = rd.valid_readings(rows), closing_time(closing_hours)
         before = read.schema(LATEST).parquet(f"{out_dir}/latest").where(F.col("batch_id") == batch_id - 1).first()
         before = before.latest if before else -(1 << 62)
@@ -81,26 +96,27 @@ def publish_hourly_demand(spark: SparkSession, source_dir: str, out_dir: str, ch
         save(batch.sparkSession.range(1).select(F.lit(latest).cast("long").alias("latest"), this), "latest")
 
         save(rows.select(*LANDING, F.trunc("landed_at", "month").alias("landed_in"), this).distinct(), "landings", "landed_in")
-        save(valid.groupBy(*LANDING, "ts_utc").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("usage_kwh").cast(KWH).alias("usage_kwh")).select(
-                "*", F.trunc("ts_utc", "month").alias("month"), this), "readings", "month")
+        day = F.to_date("ts_utc")
+        save(valid.groupBy(*LANDING, day.alias("day")).agg(
+            F.collect_list(seconds_from(day, F.col("ts_utc"))).alias("seconds"), F.collect_list("usage_kwh").alias("usage")).select(
+                "*", F.trunc("day", "month").alias("month"), this), "readings", "month")
         save(valid.where((F.unix_micros("landed_at") > closes) | (closes < before)).select(
             *LANDING, "row_no", "ts_utc", "usage_kwh", this), "late")
 
         # Hours that closed since the batch before; the months in question limit what is read.
         day_of = lambda micros: F.date_from_unix_date(F.lit((micros - closing_hours * HOUR_MICROS) // DAY_MICROS).cast("int"))
         month_of = lambda micros: F.trunc(day_of(micros), "month")
-        sums = read.schema(SUMS).parquet(f"{out_dir}/readings").where(
-            (F.col("batch_id") <= batch_id) & (closes >= before) & (closes < latest) & (F.col("month") <= month_of(latest)))
+        days = read.schema(DAYS).parquet(f"{out_dir}/readings").where(
+            (F.col("batch_id") <= batch_id) & (F.col("month") <= month_of(latest)) & (F.col("day") <= day_of(latest)))
         if before > 0:
-            sums = sums.where(F.col("month") >= month_of(before))
-        first = F.lit(sums.agg(F.min(F.trunc("landed_at", "month"))).first()[0]).cast("date")
+            days = days.where((F.col("month") >= month_of(before)) & (F.col("day") >= day_of(before)))
+        first = F.lit(days.agg(F.min(F.trunc("landed_at", "month"))).first()[0]).cast("date")
         landed = read.schema(LANDED).parquet(f"{out_dir}/landings").where(
             (F.col("landed_in") >= first) & (F.col("batch_id") <= batch_id))
-        save(closed_hours(sums, landed, closing_hours).select("*", this), "hours")
+        save(closed_hours(days, landed, before, latest, closing_hours).select("*", this), "hours")
         rows.unpersist()
 
-    empty = {"latest": LATEST, "readings": SUMS, "landings": LANDED}
+    empty = {"latest": LATEST, "readings": DAYS, "landings": LANDED}
     for table, schema in empty.items():
         spark.createDataFrame([], schema).write.mode("append").parquet(f"{out_dir}/{table}")
     writer = (with_arrived_file(export_stream(spark, source_dir, max_files_per_trigger)).writeStream.foreachBatch(publish)
